@@ -290,3 +290,141 @@ def cast_overlap_topk(cast: DataFrame, k: int = 5) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("movie_id", "rank", "other_id", F.col("shared").cast("bigint"), F.col("jaccard").cast("double"))
     )
+
+
+# DuckDB SQL stating the expected results, over views named after the tables.
+
+_DAY = """CASE WHEN regexp_full_match(trim(release_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                AND substr(trim(release_date, ' '), 1, 4) <> '0000'
+           THEN CAST(try_strptime(trim(release_date, ' '), '%Y-%m-%d') AS DATE) END"""
+
+TOP_MOVIES_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY release_date ASC NULLS FIRST, id) AS INTEGER) AS rank,
+       id, title, release_date, popularity, vote_average, vote_count
+FROM catalog_movies ORDER BY release_date ASC NULLS FIRST, id LIMIT 100
+"""
+
+TOP_CAST_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY id) AS INTEGER) AS rank, id, movie_id, cast_id, name, "character", "order"
+FROM catalog_cast ORDER BY id LIMIT 100
+"""
+
+TOP_CREW_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY id) AS INTEGER) AS rank, id, movie_id, department, job, name
+FROM catalog_crew ORDER BY id LIMIT 100
+"""
+
+_SIZES = """
+cs AS (SELECT movie_id, COUNT(*) AS n FROM catalog_cast GROUP BY movie_id),
+rs AS (SELECT movie_id, COUNT(*) AS n FROM catalog_crew GROUP BY movie_id)"""
+
+RANK_BY_POPULARITY_SQL = f"""
+WITH top AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY popularity DESC, id) AS INTEGER) AS rank
+  FROM catalog_movies WHERE popularity IS NOT NULL AND coalesce(vote_count, 0) >= 0
+  ORDER BY popularity DESC, id LIMIT 100), {_SIZES}
+SELECT rank, id, title, popularity, vote_average, vote_count,
+       coalesce(cs.n, 0) AS cast_size, coalesce(rs.n, 0) AS crew_size
+FROM top LEFT JOIN cs ON cs.movie_id = top.id LEFT JOIN rs ON rs.movie_id = top.id
+"""
+
+RANK_BY_RATING_SQL = f"""
+WITH top AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY vote_average DESC, vote_count DESC, id) AS INTEGER) AS rank
+  FROM catalog_movies WHERE vote_average BETWEEN 0 AND 10 AND vote_count >= 100
+  ORDER BY vote_average DESC, vote_count DESC, id LIMIT 100), {_SIZES}
+SELECT rank, id, title, popularity, vote_average, vote_count,
+       coalesce(cs.n, 0) AS cast_size, coalesce(rs.n, 0) AS crew_size
+FROM top LEFT JOIN cs ON cs.movie_id = top.id LEFT JOIN rs ON rs.movie_id = top.id
+"""
+
+CAST_ANALYSIS_SQL = """
+WITH c AS (SELECT movie_id, trim(name, ' ') AS name, bool_or(coalesce("order" = 0, false)) AS lead
+           FROM catalog_cast WHERE trim(name, ' ') <> '' GROUP BY 1, 2)
+SELECT c.name, COUNT(*) AS movies, COUNT(*) FILTER (WHERE lead) AS lead_roles, AVG(m.popularity) AS mean_popularity
+FROM c JOIN catalog_movies m ON m.id = c.movie_id GROUP BY c.name
+"""
+
+CREW_ANALYSIS_SQL = """
+SELECT department, job, COUNT(*) AS credits,
+       COUNT(DISTINCT CASE WHEN trim(name, ' ') <> '' THEN trim(name, ' ') END) AS people,
+       COUNT(DISTINCT movie_id) AS movies
+FROM catalog_crew GROUP BY department, job
+"""
+
+POPULARITY_BY_DECADE_SQL = f"""
+WITH d AS (SELECT popularity, {_DAY} AS day FROM catalog_movies)
+SELECT CAST(floor(year(day) / 10) * 10 AS INTEGER) AS decade, COUNT(*) AS movies,
+       AVG(popularity) AS mean_popularity, MAX(popularity) AS max_popularity
+FROM d WHERE day IS NOT NULL GROUP BY 1
+"""
+
+POPULARITY_BY_MONTH_SQL = f"""
+WITH d AS (SELECT popularity, {_DAY} AS day FROM catalog_movies)
+SELECT CAST(month(day) AS INTEGER) AS month, COUNT(*) AS movies,
+       AVG(popularity) AS mean_popularity, MAX(popularity) AS max_popularity
+FROM d WHERE day IS NOT NULL GROUP BY 1
+"""
+
+DIRECTOR_RELEASE_PATTERNS_SQL = f"""
+WITH d AS (SELECT DISTINCT trim(name, ' ') AS name, movie_id FROM catalog_crew
+           WHERE job = 'Director' AND trim(name, ' ') <> ''),
+f AS (SELECT d.name, m.id, {_DAY} AS day FROM d JOIN catalog_movies m ON m.id = d.movie_id),
+g AS (SELECT * FROM f WHERE day IS NOT NULL),
+gaps AS (SELECT name, day - LAG(day) OVER (PARTITION BY name ORDER BY day, id) AS gap FROM g),
+months AS (SELECT name, month(day) AS month, COUNT(*) AS n FROM g GROUP BY 1, 2),
+best AS (SELECT name, CAST(arg_max(month, n * 100 - month) AS INTEGER) AS commonest_month FROM months GROUP BY 1)
+SELECT g.name, COUNT(*) AS films, MIN(day) AS first_release, MAX(day) AS last_release,
+       (SELECT AVG(gap) FROM gaps WHERE gaps.name = g.name) AS mean_gap_days, best.commonest_month
+FROM g JOIN best ON best.name = g.name GROUP BY g.name, best.commonest_month
+"""
+
+PERSON_FILMOGRAPHY_SQL = f"""
+WITH a AS (SELECT DISTINCT trim(name, ' ') AS name, movie_id FROM catalog_cast WHERE trim(name, ' ') <> ''),
+w AS (SELECT DISTINCT trim(name, ' ') AS name, movie_id FROM catalog_crew WHERE trim(name, ' ') <> ''),
+u AS (SELECT name, movie_id FROM a UNION SELECT name, movie_id FROM w),
+y AS (SELECT id, year({_DAY}) AS yr FROM catalog_movies)
+SELECT u.name,
+       (SELECT COUNT(*) FROM a WHERE a.name = u.name) AS cast_movies,
+       (SELECT COUNT(*) FROM w WHERE w.name = u.name) AS crew_movies,
+       COUNT(*) AS movies, CAST(MIN(y.yr) AS INTEGER) AS first_year, CAST(MAX(y.yr) AS INTEGER) AS last_year
+FROM u LEFT JOIN y ON y.id = u.movie_id GROUP BY u.name
+"""
+
+COSTAR_PAIRS_SQL = """
+WITH p AS (SELECT DISTINCT movie_id, trim(name, ' ') AS name FROM catalog_cast WHERE trim(name, ' ') <> '')
+SELECT a.name AS name_a, b.name AS name_b, COUNT(*) AS shared_movies
+FROM p a JOIN p b ON a.movie_id = b.movie_id AND a.name < b.name
+GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+DIRECTOR_ACTOR_PAIRS_SQL = """
+WITH d AS (SELECT DISTINCT movie_id, trim(name, ' ') AS name FROM catalog_crew
+           WHERE job = 'Director' AND trim(name, ' ') <> ''),
+p AS (SELECT DISTINCT movie_id, trim(name, ' ') AS name FROM catalog_cast WHERE trim(name, ' ') <> '')
+SELECT d.name AS director, p.name AS performer, COUNT(*) AS shared_movies
+FROM d JOIN p ON d.movie_id = p.movie_id GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+MOVIE_DASHBOARD_FEED_SQL = f"""
+WITH cs AS (SELECT movie_id, COUNT(*) AS n, arg_min(name, id) FILTER (WHERE "order" = 0) AS lead
+            FROM catalog_cast GROUP BY movie_id),
+rs AS (SELECT movie_id, COUNT(*) AS n,
+              list_sort(list_distinct(list(trim(name, ' ')) FILTER (WHERE job = 'Director' AND trim(name, ' ') <> ''))) AS directors
+       FROM catalog_crew GROUP BY movie_id)
+SELECT m.id, m.title, {_DAY} AS release_day, m.popularity, m.vote_average, m.vote_count,
+       coalesce(cs.n, 0) AS cast_size, coalesce(rs.n, 0) AS crew_size,
+       coalesce(rs.directors, []) AS directors, nullif(trim(cs.lead, ' '), '') AS lead
+FROM catalog_movies m LEFT JOIN cs ON cs.movie_id = m.id LEFT JOIN rs ON rs.movie_id = m.id
+"""
+
+CAST_OVERLAP_TOPK_SQL = """
+WITH p AS (SELECT DISTINCT movie_id, trim(name, ' ') AS name FROM catalog_cast WHERE trim(name, ' ') <> ''),
+n AS (SELECT movie_id, COUNT(*) AS n FROM p GROUP BY 1),
+s AS (SELECT a.movie_id, b.movie_id AS other_id, COUNT(*) AS shared
+      FROM p a JOIN p b ON a.name = b.name AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+j AS (SELECT s.*, s.shared / (na.n + nb.n - s.shared) AS jaccard
+      FROM s JOIN n na ON na.movie_id = s.movie_id JOIN n nb ON nb.movie_id = s.other_id),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY jaccard DESC, other_id) AS INTEGER) AS rank FROM j)
+SELECT movie_id, rank, other_id, shared, jaccard FROM r WHERE rank <= 5
+"""

@@ -185,3 +185,96 @@ def clean_crew(crew: DataFrame) -> DataFrame:
     )
     return _collapse(cleaned, CREW_CREDIT_KEY)
 
+
+
+# DuckDB SQL stating the expected results, over views named after the tables.
+
+COUNT_MOVIES_SQL = "SELECT COUNT(*) AS total_movies FROM catalog_movies"
+
+COUNT_MOVIES_WITH_CAST_SQL = (
+    "SELECT COUNT(DISTINCT movie_id) AS movies_with_cast FROM catalog_cast WHERE movie_id IS NOT NULL"
+)
+
+COUNT_MOVIES_WITH_CREW_SQL = (
+    "SELECT COUNT(DISTINCT movie_id) AS movies_with_crew FROM catalog_crew WHERE movie_id IS NOT NULL"
+)
+
+MOVIES_WITH_BOTH_SQL = """
+SELECT COUNT(*) AS with_both FROM catalog_movies m
+WHERE m.id IN (SELECT movie_id FROM catalog_cast) AND m.id IN (SELECT movie_id FROM catalog_crew)
+"""
+
+COVERAGE_REPORT_SQL = """
+WITH t AS (SELECT COUNT(*) AS t FROM catalog_movies),
+     c AS (SELECT COUNT(DISTINCT movie_id) AS c FROM catalog_cast WHERE movie_id IS NOT NULL),
+     r AS (SELECT COUNT(DISTINCT movie_id) AS r FROM catalog_crew WHERE movie_id IS NOT NULL),
+     b AS (SELECT COUNT(*) AS b FROM catalog_movies m
+           WHERE m.id IN (SELECT movie_id FROM catalog_cast) AND m.id IN (SELECT movie_id FROM catalog_crew))
+SELECT t AS total_movies, b AS with_both, c - b AS cast_only, r - b AS crew_only, t - c - r + b AS neither
+FROM t, c, r, b
+"""
+
+DISTINCT_CREDITED_IDS_SQL = """
+SELECT 'cast' AS table_name, movie_id, COUNT(*) AS credits FROM catalog_cast WHERE movie_id IS NOT NULL GROUP BY movie_id
+UNION ALL
+SELECT 'crew' AS table_name, movie_id, COUNT(*) AS credits FROM catalog_crew WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+ORPHAN_CREDITS_SQL = """
+SELECT 'cast' AS table_name, id, movie_id FROM catalog_cast
+WHERE movie_id IS NULL OR movie_id NOT IN (SELECT id FROM catalog_movies)
+UNION ALL
+SELECT 'crew' AS table_name, id, movie_id FROM catalog_crew
+WHERE movie_id IS NULL OR movie_id NOT IN (SELECT id FROM catalog_movies)
+"""
+
+DATA_VALIDATION_SQL = """
+WITH m AS (
+  SELECT *, trim(release_date, ' ') AS rd,
+         CASE WHEN regexp_full_match(trim(release_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   AND substr(trim(release_date, ' '), 1, 4) <> '0000'
+              THEN try_strptime(trim(release_date, ' '), '%Y-%m-%d') END AS day
+  FROM catalog_movies),
+pairs AS (SELECT title, release_date, COUNT(*) AS n FROM catalog_movies
+          WHERE title IS NOT NULL AND release_date IS NOT NULL GROUP BY 1, 2),
+cast_groups AS (SELECT COUNT(*) AS n FROM catalog_cast GROUP BY movie_id, cast_id, name, "character", "order"),
+crew_groups AS (SELECT COUNT(*) AS n FROM catalog_crew GROUP BY movie_id, department, job, name)
+SELECT * FROM (VALUES
+ ('blank_title', (SELECT COUNT(*) FROM m WHERE coalesce(trim(title, ' '), '') = '')),
+ ('missing_release_date', (SELECT COUNT(*) FROM m WHERE coalesce(rd, '') = '')),
+ ('invalid_release_date', (SELECT COUNT(*) FROM m WHERE coalesce(rd, '') <> '' AND day IS NULL)),
+ ('null_metric', (SELECT COUNT(*) FROM m WHERE popularity IS NULL OR vote_average IS NULL OR vote_count IS NULL)),
+ ('negative_metric', (SELECT COUNT(*) FROM m WHERE popularity < 0 OR vote_count < 0)),
+ ('rating_out_of_range', (SELECT COUNT(*) FROM m WHERE vote_average < 0 OR vote_average > 10)),
+ ('repeated_title_date', (SELECT coalesce(SUM(n), 0) FROM pairs WHERE n > 1)),
+ ('blank_cast_name', (SELECT COUNT(*) FROM catalog_cast WHERE coalesce(trim(name, ' '), '') = '')),
+ ('blank_crew_name', (SELECT COUNT(*) FROM catalog_crew WHERE coalesce(trim(name, ' '), '') = '')),
+ ('repeated_cast_credit', (SELECT coalesce(SUM(n - 1), 0) FROM cast_groups)),
+ ('repeated_crew_credit', (SELECT coalesce(SUM(n - 1), 0) FROM crew_groups)),
+ ('orphan_cast', (SELECT COUNT(*) FROM catalog_cast WHERE movie_id IS NULL OR movie_id NOT IN (SELECT id FROM catalog_movies))),
+ ('orphan_crew', (SELECT COUNT(*) FROM catalog_crew WHERE movie_id IS NULL OR movie_id NOT IN (SELECT id FROM catalog_movies)))
+) AS v(check_name, violations)
+"""
+
+CLEAN_MOVIES_SQL = """
+SELECT id, nullif(trim(title, ' '), '') AS title, nullif(trim(release_date, ' '), '') AS release_date,
+       CASE WHEN regexp_full_match(trim(release_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 AND substr(trim(release_date, ' '), 1, 4) <> '0000'
+            THEN CAST(try_strptime(trim(release_date, ' '), '%Y-%m-%d') AS DATE) END AS release_day,
+       popularity, vote_average, vote_count
+FROM catalog_movies
+"""
+
+CLEAN_CAST_SQL = """
+WITH c AS (SELECT id, movie_id, cast_id, nullif(trim(name, ' '), '') AS name,
+                  nullif(trim("character", ' '), '') AS "character", "order" FROM catalog_cast),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY movie_id, cast_id, name, "character", "order" ORDER BY id) AS rn FROM c)
+SELECT id, movie_id, cast_id, name, "character", "order" FROM r WHERE rn = 1
+"""
+
+CLEAN_CREW_SQL = """
+WITH c AS (SELECT id, movie_id, nullif(trim(department, ' '), '') AS department,
+                  nullif(trim(job, ' '), '') AS job, nullif(trim(name, ' '), '') AS name FROM catalog_crew),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY movie_id, department, job, name ORDER BY id) AS rn FROM c)
+SELECT id, movie_id, department, job, name FROM r WHERE rn = 1
+"""
