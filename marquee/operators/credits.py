@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.json import json_field, json_int, json_string, json_type, parse_object
+from marquee.functions.json import json_field, json_type, parse_object
 from marquee.functions.text import (
     CHARACTER_WIDTH,
     DEPARTMENT_WIDTH,
@@ -24,6 +24,7 @@ from marquee.functions.text import (
     NAME_WIDTH,
     cut,
 )
+from marquee.session import spread
 from marquee.sources.landed import CREDIT_KEY
 
 CAST_TEXT = ("name", "character")
@@ -35,28 +36,37 @@ CAST_SIG_TYPE = "array<struct<cast_id:int,name:string>>"
 CREW_SIG_TYPE = "array<struct<department:string,job:string,name:string>>"
 
 
+def _value(m: Column, key: str, spark_type: str) -> Column:
+    # A direct path lookup: a JSON null and an absent key both give NULL, and
+    # a value of another JSON type is converted when it can be.  Members are
+    # the bulk of the landed bytes, so they skip the per-value type probe.
+    return F.try_variant_get(m, f"$.{key}", spark_type)
+
+
+def _absent(m: Column, key: str) -> Column:
+    return json_field(m, key).isNull()
+
+
 def _cast_member(m: Column) -> Column:
-    f = {k: json_field(m, k) for k in ("cast_id", "name", "character", "order")}
     return F.struct(
-        json_int(f["cast_id"], "int").alias("cast_id"),
-        json_string(f["name"]).alias("name"),
-        json_string(f["character"]).alias("character"),
-        json_int(f["order"], "int").alias("order"),
-        f["name"].isNull().alias("name_absent"),
-        f["character"].isNull().alias("character_absent"),
-        f["order"].isNull().alias("order_absent"),
+        _value(m, "cast_id", "int").alias("cast_id"),
+        _value(m, "name", "string").alias("name"),
+        _value(m, "character", "string").alias("character"),
+        _value(m, "order", "int").alias("order"),
+        _absent(m, "name").alias("name_absent"),
+        _absent(m, "character").alias("character_absent"),
+        _absent(m, "order").alias("order_absent"),
     )
 
 
 def _crew_member(m: Column) -> Column:
-    f = {k: json_field(m, k) for k in CREW_TEXT}
     return F.struct(
-        json_string(f["department"]).alias("department"),
-        json_string(f["job"]).alias("job"),
-        json_string(f["name"]).alias("name"),
-        f["department"].isNull().alias("department_absent"),
-        f["job"].isNull().alias("job_absent"),
-        f["name"].isNull().alias("name_absent"),
+        _value(m, "department", "string").alias("department"),
+        _value(m, "job", "string").alias("job"),
+        _value(m, "name", "string").alias("name"),
+        _absent(m, "department").alias("department_absent"),
+        _absent(m, "job").alias("job_absent"),
+        _absent(m, "name").alias("name_absent"),
     )
 
 
@@ -78,7 +88,7 @@ def parsed_credits(responses: DataFrame) -> DataFrame:
     holds a list of a good response).
     """
     doc = F.when(F.col("status") == 200, parse_object(F.col("body")))
-    parsed = responses.select(
+    parsed = spread(responses).select(
         *CREDIT_KEY, "fetched_at", "landed_at", "status", doc.alias("doc")
     )
     fetch_ok = F.col("doc").isNotNull()

@@ -36,8 +36,15 @@ OUTCOMES = ("ok", "no_response", "http_error", "bad_json", "no_results")
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per (poll_id, page): landed copies are exact, so any copy will do."""
-    return pages.dropDuplicates(PAGE_KEY)
+    """One row per (poll_id, page): landed copies are exact, so any copy will do.
+
+    The copies meet in a shuffle on the page key with at least one partition
+    per core (or per input split, whichever is more), so the JSON parsing that
+    follows runs on every core however small the landed file is.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    n = max(cores, pages.rdd.getNumPartitions())
+    return pages.repartition(n, *PAGE_KEY).dropDuplicates(PAGE_KEY)
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:

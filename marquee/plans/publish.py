@@ -24,25 +24,26 @@ from pyspark.sql.types import StructType
 
 from marquee.operators import history, listing
 from marquee.operators.snapshot import SUMMARY_COLUMNS, PollLoad, poll_summaries
+from marquee.schemas import columns
 from marquee.session import materialize, warehouse_dir
 from marquee.sources import tables
 from marquee.sources.landed import Catalog
 
-MOVIES_SCHEMA = StructType.fromDDL(
+MOVIES_SCHEMA = columns(
     "poll_id bigint, run_id string, id bigint, title string, release_date string, "
     "popularity double, vote_average double, vote_count int"
 )
-CAST_SCHEMA = StructType.fromDDL(
+CAST_SCHEMA = columns(
     "poll_id bigint, run_id string, id bigint, movie_id bigint, cast_id int, name string, "
     "character string, `order` int"
 )
-CREW_SCHEMA = StructType.fromDDL(
+CREW_SCHEMA = columns(
     "poll_id bigint, run_id string, id bigint, movie_id bigint, department string, job string, name string"
 )
-REJECTS_SCHEMA = StructType.fromDDL(
+REJECTS_SCHEMA = columns(
     "poll_id bigint, run_id string, kind string, page int, pos int, movie_id bigint, occ int, reason string"
 )
-RUNS_SCHEMA = StructType.fromDDL(
+RUNS_SCHEMA = columns(
     "poll_id bigint, occurrences bigint, duplicates bigint, variants bigint, movies bigint, "
     "cast_rows bigint, crew_rows bigint, rejected_movies bigint, rejected_lists bigint, "
     "with_both bigint, cast_only bigint, crew_only bigint, neither bigint, "
@@ -121,8 +122,8 @@ def publish(load: PollLoad, root: str, run_id: str, polls: DataFrame) -> DataFra
         "rejects": load.load_rejects,
     }
     for name, df in outputs.items():
-        columns = [f.name for f in SNAPSHOT_TABLES[name].fields if f.name not in ("poll_id", "run_id")]
-        out = df.select("poll_id", tag, *columns)
+        fields = [f.name for f in SNAPSHOT_TABLES[name].fields if f.name not in ("poll_id", "run_id")]
+        out = df.select("poll_id", tag, *fields)
         out.write.mode("append").partitionBy("poll_id", "run_id").parquet(f"{root}/{name}")
     summary = poll_summaries(polls, load.labelled, stored, load.reject_bad_movies, load.list_rejects)
     record = summary.join(polls.select("poll_id", "polled_at"), "poll_id", "left").select(
@@ -173,10 +174,10 @@ def rebuild_all_snapshots(spark: SparkSession, data_dir: str, root: str | None =
     return publish(load, root, new_run_id("rebuild"), polls)
 
 
-MOVIE_TABLE_SCHEMA = StructType.fromDDL(
+MOVIE_TABLE_SCHEMA = columns(
     "id bigint, title string, release_date string, popularity double, vote_average double, vote_count int"
 )
-INSERT_LOG_SCHEMA = StructType.fromDDL("run_id string, poll_id bigint, inserted bigint, skipped bigint")
+INSERT_LOG_SCHEMA = columns("run_id string, poll_id bigint, inserted bigint, skipped bigint")
 
 
 def insert_new_movies_into(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -244,11 +245,11 @@ def serve_endpoint(df: DataFrame, limit: int = 100) -> str:
     return json_array(bounded.drop("rank") if "rank" in df.columns else bounded)
 
 
-STATE_SCHEMA = StructType.fromDDL(
+STATE_SCHEMA = columns(
     "id bigint, poll_id bigint, polled_at timestamp, title string, release_date string, "
     "popularity double, vote_average double, vote_count int"
 )
-MOVIE_STATE_SCHEMA = StructType.fromDDL(
+MOVIE_STATE_SCHEMA = columns(
     "id bigint, poll_id bigint, polled_at timestamp, title string, release_date string, "
     "popularity double, vote_average double, vote_count int, polls_seen bigint"
 )

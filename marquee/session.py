@@ -61,12 +61,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
-    Later plans read the saved partitions instead of re-planning the whole
-    subtree in every branch, and a lost executor costs a re-read, not a
-    recomputation from the landed files.
+    The frame is written as Parquet under a fresh folder and read back, so it
+    is computed exactly once, later plans read only the columns they use, and
+    a lost executor costs a re-read instead of a recomputation from the
+    landed files.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -80,3 +83,16 @@ def warehouse_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint folder for one run's intermediate tables."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step at least one input partition per core.
+
+    A large table already scans as many splits as the cluster has cores and is
+    returned unchanged; a small file that scans as one or two splits (a Parquet
+    file with few row groups) is dealt round-robin over the cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
