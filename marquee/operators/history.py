@@ -32,7 +32,8 @@ def fetch_health(listing_pages: DataFrame, credit_responses: DataFrame) -> DataF
     )
     ok = F.col("status") == 200
     fetched = credit_responses.dropDuplicates(CREDIT_KEY).select(
-        "poll_id", "movie_id", "occ", (ok & parse_object(F.col("body")).isNotNull()).alias("fetch_ok")
+        "poll_id", "movie_id", "occ",
+        F.coalesce(ok & parse_object(F.col("body")).isNotNull(), F.lit(False)).alias("fetch_ok"),
     )
     requests = fetched.groupBy("poll_id").agg(
         F.count(F.lit(1)).alias("credit_requests"),

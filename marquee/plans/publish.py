@@ -235,7 +235,8 @@ def json_array(df: DataFrame) -> str:
     Only for results whose size the caller bounds, such as the 100-row read
     endpoints: the array is assembled on the driver.
     """
-    rows = json_records(df.withColumn("_pos", F.monotonically_increasing_id()), "_pos").orderBy("_pos")
+    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    rows = df.select(F.monotonically_increasing_id().alias("_pos"), record.alias("record")).orderBy("_pos")
     return "[" + ",".join(r["record"] for r in rows.collect()) + "]"
 
 
