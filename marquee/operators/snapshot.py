@@ -41,18 +41,21 @@ def _with_default(col: str, default) -> Column:
 class PollLoad:
     """All frames of loading every poll found in the two landed tables.
 
-    ``materialize`` is applied to the two frames every later step reads
-    several times (the typed listing elements and the signed occurrences);
-    jobs pass :func:`marquee.session.materialize` so each is computed once.
+    ``materialize`` is applied to the frames later steps read several times
+    (typed listing elements, signed occurrences, load candidates and stored
+    movies); jobs pass :func:`marquee.session.materialize` so each frame
+    named in ``keep`` is computed once.  Jobs that write every table keep all
+    four; a single query keeps the first two.
     """
 
     listing_pages: DataFrame
     credit_responses: DataFrame
     chunk: int = dedup.DEFAULT_CHUNK
     materialize: Callable[[DataFrame], DataFrame] | None = None
+    keep: tuple[str, ...] = ("elements", "signed")
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return self.materialize(df) if self.materialize else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return self.materialize(df) if self.materialize and name in self.keep else df
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -60,7 +63,7 @@ class PollLoad:
 
     @cached_property
     def elements(self) -> DataFrame:
-        return self._keep(listing.listing_elements(self.listing_pages))
+        return self._keep(listing.listing_elements(self.listing_pages), "elements")
 
     @cached_property
     def credits(self) -> DataFrame:
@@ -77,7 +80,7 @@ class PollLoad:
 
     @cached_property
     def signed(self) -> DataFrame:
-        return self._keep(dedup.with_signatures(self.enriched))
+        return self._keep(dedup.with_signatures(self.enriched), "signed")
 
     @cached_property
     def id_less(self) -> DataFrame:
@@ -138,7 +141,7 @@ class PollLoad:
             .when(bad_number, F.lit("bad_number"))
             .when(F.coalesce(F.col("release_date_length"), F.lit(0)) > DATE_WIDTH, F.lit("long_date"))
         )
-        return allc.withColumn("reason", reason)
+        return self._keep(allc.withColumn("reason", reason), "candidates")
 
     @cached_property
     def reject_bad_movies(self) -> DataFrame:
@@ -170,9 +173,9 @@ class PollLoad:
         order = Window.partitionBy("poll_id").orderBy("base_page", "base_pos", "occ").rowsBetween(
             Window.unboundedPreceding, -1
         )
-        return sizes.withColumn(
+        return self._keep(sizes.withColumn(
             "cast_offset", F.coalesce(F.sum("cast_rows").over(order), F.lit(0))
-        ).withColumn("crew_offset", F.coalesce(F.sum("crew_rows").over(order), F.lit(0)))
+        ).withColumn("crew_offset", F.coalesce(F.sum("crew_rows").over(order), F.lit(0))), "stored")
 
     @cached_property
     def snapshot_movies(self) -> DataFrame:

@@ -49,6 +49,9 @@ RUNS_SCHEMA = columns(
     "with_both bigint, cast_only bigint, crew_only bigint, neither bigint, "
     "run_id string, polled_at timestamp, published_at timestamp"
 )
+# Publishing reads the candidates and stored movies once per written table.
+PUBLISH_KEEP = ("elements", "signed", "candidates", "stored")
+
 SNAPSHOT_TABLES = {
     "movies": MOVIES_SCHEMA,
     "cast": CAST_SCHEMA,
@@ -114,7 +117,7 @@ def publish(load: PollLoad, root: str, run_id: str, polls: DataFrame) -> DataFra
     spark = load.listing_pages.sparkSession
     create_tables(spark, root)
     tag = F.lit(run_id).alias("run_id")
-    stored = materialize(load.stored)
+    stored = load.stored
     outputs = {
         "movies": load.snapshot_movies,
         "cast": load.snapshot_cast,
@@ -129,7 +132,6 @@ def publish(load: PollLoad, root: str, run_id: str, polls: DataFrame) -> DataFra
     record = summary.join(polls.select("poll_id", "polled_at"), "poll_id", "left").select(
         *SUMMARY_COLUMNS, tag, "polled_at", F.current_timestamp().alias("published_at")
     )
-    record = materialize(record)
     record.write.mode("append").parquet(f"{root}/runs")
     return spark.read.schema(RUNS_SCHEMA).parquet(f"{root}/runs").filter(F.col("run_id") == run_id).select(
         *SUMMARY_COLUMNS
@@ -157,7 +159,7 @@ def run_etl(spark: SparkSession, data_dir: str, poll_id: int | None = None,
         poll_id = newest[0]
     pages = cat.listing_pages.filter(F.col("poll_id") == poll_id)
     responses = cat.credit_responses.filter(F.col("poll_id") == poll_id)
-    load = PollLoad(pages, responses, materialize=materialize)
+    load = PollLoad(pages, responses, materialize=materialize, keep=PUBLISH_KEEP)
     polls = _poll_starts(pages)
     good = load.pages.filter(F.col("outcome") == "ok").limit(1).count() > 0
     if good or allow_empty:
@@ -169,7 +171,7 @@ def rebuild_all_snapshots(spark: SparkSession, data_dir: str, root: str | None =
     """Rebuild and publish the snapshot of every landed poll in one batch."""
     cat = Catalog(spark, data_dir)
     root = root or dataset_root(spark, data_dir, "snapshots")
-    load = PollLoad(cat.listing_pages, cat.credit_responses, materialize=materialize)
+    load = PollLoad(cat.listing_pages, cat.credit_responses, materialize=materialize, keep=PUBLISH_KEEP)
     polls = _poll_starts(cat.listing_pages)
     return publish(load, root, new_run_id("rebuild"), polls)
 
