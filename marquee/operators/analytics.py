@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import person_name, release_day
+from marquee.operators.pairs import block_pairs
 
 DIRECTOR_JOB = "Director"
 
@@ -204,8 +205,9 @@ def costar_pairs(cast: DataFrame, min_shared: int = 2) -> DataFrame:
     """Pairs of performers sharing at least ``min_shared`` films.
 
     A pair can only qualify when both names appear in ``min_shared`` films, so
-    performers below that are dropped before the self-join on movie_id; the
-    pair counts are then a map-side combined aggregate.
+    performers below that are dropped before pairing the performers of each
+    film; a film with a huge cast is paired in blocks (:func:`block_pairs`).
+    The pair counts are then a map-side combined aggregate.
     """
     people = credited_people(cast)
     if min_shared > 1:
@@ -213,7 +215,7 @@ def costar_pairs(cast: DataFrame, min_shared: int = 2) -> DataFrame:
         people = people.join(degree.filter(F.col("films") >= min_shared).select("name"), "name", "left_semi")
     a = people.select("movie_id", F.col("name").alias("name_a"))
     b = people.select("movie_id", F.col("name").alias("name_b"))
-    pairs = a.join(b, "movie_id").filter(F.col("name_a") < F.col("name_b"))
+    pairs = block_pairs(a, b, "movie_id", "name_a", "name_b").filter(F.col("name_a") < F.col("name_b"))
     return (
         pairs.groupBy("name_a", "name_b")
         .agg(F.count(F.lit(1)).cast("bigint").alias("shared_movies"))
@@ -230,7 +232,7 @@ def director_actor_pairs(cast: DataFrame, crew: DataFrame, min_shared: int = 2)
         directors = directors.join(d_deg.select("director"), "director", "left_semi")
         performers = performers.join(p_deg.select("performer"), "performer", "left_semi")
     return (
-        directors.join(performers, "movie_id")
+        block_pairs(directors, performers, "movie_id", "director", "performer")
         .groupBy("director", "performer")
         .agg(F.count(F.lit(1)).cast("bigint").alias("shared_movies"))
         .filter(F.col("shared_movies") >= min_shared)
@@ -265,8 +267,9 @@ def movie_dashboard_feed(movies: DataFrame, cast: DataFrame, crew: DataFrame) ->
 def cast_overlap_topk(cast: DataFrame, k: int = 5) -> DataFrame:
     """For each film, the ``k`` films whose casts overlap it most by Jaccard similarity.
 
-    Shared-name counts come from joining distinct (name, movie) pairs on the
-    name and aggregating per film pair; set sizes come from a per-film count.
+    Shared-name counts come from pairing the films of each name (in blocks,
+    so a name credited in a third of all films is spread over many tasks) and
+    aggregating per film pair; set sizes come from a per-film count.
     The top-k per film uses a window over that film's candidates only.
     """
     people = credited_people(cast)
@@ -274,7 +277,7 @@ def cast_overlap_topk(cast: DataFrame, k: int = 5) -> DataFrame:
     a = people.select(F.col("movie_id"), "name")
     b = people.select(F.col("movie_id").alias("other_id"), "name")
     shared = (
-        a.join(b, "name")
+        block_pairs(a, b, "name", "movie_id", "other_id")
         .filter(F.col("movie_id") != F.col("other_id"))
         .groupBy("movie_id", "other_id")
         .agg(F.count(F.lit(1)).alias("shared"))

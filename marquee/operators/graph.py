@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.analytics import credited_people
+from marquee.operators.pairs import block_pairs
 from marquee.session import materialize
 
 DAMPING = 0.85
@@ -59,7 +60,8 @@ def costar_edges(cast: DataFrame) -> DataFrame:
     members = credited_people(cast)
     a = members.select("movie_id", F.col("name").alias("src"))
     b = members.select("movie_id", F.col("name").alias("dst"))
-    return a.join(b, "movie_id").filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    pairs = block_pairs(a, b, "movie_id", "src", "dst")
+    return pairs.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
 def actor_centrality(cast: DataFrame, tol: float = 1e-7, max_rounds: int = 1000,
