@@ -7,7 +7,8 @@ landed tables, so every query and the publishing jobs share one definition.
 Surrogate keys of credit rows number each poll's rows 1, 2, 3 ... in the order
 (base page, base pos, occ, idx).  They come from a running sum of list sizes
 over the poll's stored movies (one row per movie, not per credit), plus the
-member's index, so exploded credit rows are never sorted as a whole.
+member's index, so exploded credit rows are never sorted as a whole; the
+running sum itself is split into bounded pieces (:mod:`marquee.operators.prefix`).
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import TITLE_WIDTH, cut
 from marquee.operators import credits as cr
 from marquee.operators import dedup, listing
+from marquee.operators.prefix import sums_before
 
 # A stored release date holds at most this many characters.
 DATE_WIDTH = 50
+# Listing pages per block of the key-offset running sums.
+PAGE_BLOCK = 1024
 
 MOVIE_COLUMNS = ["id", "title", "release_date", "popularity", "vote_average", "vote_count"]
 
@@ -170,12 +174,18 @@ class PollLoad:
         ).withColumn(
             "crew_rows", F.when(F.col("fetch_ok") & ~F.col("crew_refused"), F.size("crew_members")).otherwise(0)
         )
-        order = Window.partitionBy("poll_id").orderBy("base_page", "base_pos", "occ").rowsBetween(
-            Window.unboundedPreceding, -1
+        # Offsets are running sums in the order (base_page, base_pos, occ) of
+        # each poll, computed over cells of one base's next `chunk` arrivals
+        # and blocks of PAGE_BLOCK pages, so no poll is sorted in one task.
+        offsets = sums_before(
+            sizes, ["cast_rows", "crew_rows"], ["poll_id"],
+            block=F.floor(F.col("base_page") / PAGE_BLOCK),
+            cell=[F.col("base_page"), F.col("base_pos"), F.floor(F.col("occ") / self.chunk)],
+            row_order=["occ"], suffix="_offset",
         )
-        return self._keep(sizes.withColumn(
-            "cast_offset", F.coalesce(F.sum("cast_rows").over(order), F.lit(0))
-        ).withColumn("crew_offset", F.coalesce(F.sum("crew_rows").over(order), F.lit(0))), "stored")
+        return self._keep(offsets.withColumnsRenamed(
+            {"cast_rows_offset": "cast_offset", "crew_rows_offset": "crew_offset"}
+        ), "stored")
 
     @cached_property
     def snapshot_movies(self) -> DataFrame:
