@@ -21,32 +21,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# NULL block and cell values are replaced by the smallest long, so they sort first.
+NULL_FIRST = -(2**63)
+
+
 def _before(partition: list, order: list) -> Window:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _key(col: Column) -> Column:
+    return F.coalesce(col.cast("bigint"), F.lit(NULL_FIRST))
+
+
 def sums_before(df: DataFrame, values: list[str], group: list[str], block: Column,
                 cell: list[Column], row_order: list[str], suffix: str = "_before") -> DataFrame:
     """Add ``v + suffix`` for each column v: the sum of v over earlier rows of its group.
 
     The order within a group is (block, *cell, *row_order); ``block`` and the
-    ``cell`` columns are computed from the row, and NULLs sort first, as in an
-    ascending window.
+    ``cell`` columns are integer columns computed from the row, and NULLs
+    sort first, as in an ascending window.  ``group`` columns are never NULL.
+
+    ``df`` is read once: cell totals come out of the same window pass that
+    numbers the rows, and the final join is on that pass's partitioning, so
+    only the (small) per-cell table is shuffled again.
     """
     block_col = "_prefix_block"
     cell_cols = [f"_prefix_cell{i}" for i in range(len(cell))]
-    keyed = df.withColumn(block_col, block)
+    keyed = df.withColumn(block_col, _key(block))
     for name, col in zip(cell_cols, cell):
-        keyed = keyed.withColumn(name, col)
+        keyed = keyed.withColumn(name, _key(col))
     cell_key = [*group, block_col, *cell_cols]
     block_key = [*group, block_col]
 
-    in_cell = _before(cell_key, row_order)
-    rows = keyed
+    cell_order = Window.partitionBy(*cell_key).orderBy(*row_order)
+    in_cell = cell_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_cell = cell_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = keyed.withColumn("_prefix_first", F.row_number().over(cell_order) == 1)
     for v in values:
-        rows = rows.withColumn(f"_row_{v}", F.coalesce(F.sum(v).over(in_cell), F.lit(0)))
+        rows = rows.withColumn(f"_row_{v}", F.coalesce(F.sum(v).over(in_cell), F.lit(0))).withColumn(
+            f"_cell_total_{v}", F.sum(v).over(whole_cell)
+        )
 
-    cells = keyed.groupBy(*cell_key).agg(*[F.sum(v).alias(f"_cell_total_{v}") for v in values])
+    cells = rows.filter("_prefix_first").select(*cell_key, *[f"_cell_total_{v}" for v in values])
     in_block = _before(block_key, cell_cols)
     for v in values:
         cells = cells.withColumn(f"_cell_{v}", F.coalesce(F.sum(f"_cell_total_{v}").over(in_block), F.lit(0)))
@@ -58,22 +74,15 @@ def sums_before(df: DataFrame, values: list[str], group: list[str], block: Colum
             f"_block_{v}", F.coalesce(F.sum(f"_block_total_{v}").over(in_group), F.lit(0))
         )
 
-    cells = _null_safe_join(
-        cells.select(*cell_key, *[f"_cell_{v}" for v in values]),
-        blocks.select(*block_key, *[f"_block_{v}" for v in values]),
-        block_key,
+    offsets = cells.select(*cell_key, *[f"_cell_{v}" for v in values]).join(
+        blocks.select(*block_key, *[f"_block_{v}" for v in values]), block_key
     )
-    out = _null_safe_join(rows, cells, cell_key)
+    out = rows.join(offsets, cell_key)
     for v in values:
         out = out.withColumn(
             f"{v}{suffix}", F.col(f"_row_{v}") + F.col(f"_cell_{v}") + F.col(f"_block_{v}")
         )
-    temp = [block_col, *cell_cols] + [f"_{kind}_{v}" for v in values for kind in ("row", "cell", "block")]
+    temp = [block_col, *cell_cols, "_prefix_first"] + [
+        f"_{kind}_{v}" for v in values for kind in ("row", "cell_total", "cell", "block")
+    ]
     return out.drop(*temp)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL; the keys appear once."""
-    r = right.select(*[F.col(k).alias(f"_r{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r{k}"]) for k in keys]
-    return left.join(r, cond).drop(*[f"_r{k}" for k in keys])

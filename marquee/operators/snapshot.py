@@ -155,8 +155,8 @@ class PollLoad:
         )
 
     @cached_property
-    def stored(self) -> DataFrame:
-        """Stored movies with their credit lists, list sizes and key offsets."""
+    def sized(self) -> DataFrame:
+        """Stored movies with their credit lists and list sizes."""
         kept = self.candidates.filter(F.col("reason").isNull())
         is_base = F.col("kind") == "base"
         movies = kept.select(
@@ -174,11 +174,16 @@ class PollLoad:
         ).withColumn(
             "crew_rows", F.when(F.col("fetch_ok") & ~F.col("crew_refused"), F.size("crew_members")).otherwise(0)
         )
+        return sizes
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """Stored movies with their credit lists, list sizes and key offsets."""
         # Offsets are running sums in the order (base_page, base_pos, occ) of
         # each poll, computed over cells of one base's next `chunk` arrivals
         # and blocks of PAGE_BLOCK pages, so no poll is sorted in one task.
         offsets = sums_before(
-            sizes, ["cast_rows", "crew_rows"], ["poll_id"],
+            self.sized, ["cast_rows", "crew_rows"], ["poll_id"],
             block=F.floor(F.col("base_page") / PAGE_BLOCK),
             cell=[F.col("base_page"), F.col("base_pos"), F.floor(F.col("occ") / self.chunk)],
             row_order=["occ"], suffix="_offset",
@@ -187,9 +192,15 @@ class PollLoad:
             {"cast_rows_offset": "cast_offset", "crew_rows_offset": "crew_offset"}
         ), "stored")
 
+    @property
+    def _movies(self) -> DataFrame:
+        """Stored movies for outputs that need no key offsets: the computed
+        ``stored`` frame when it is materialized, else the cheaper ``sized``."""
+        return self.stored if self.materialize and "stored" in self.keep else self.sized
+
     @cached_property
     def snapshot_movies(self) -> DataFrame:
-        return self.stored.select("poll_id", *MOVIE_COLUMNS)
+        return self._movies.select("poll_id", *MOVIE_COLUMNS)
 
     @cached_property
     def snapshot_cast(self) -> DataFrame:
@@ -222,7 +233,7 @@ class PollLoad:
 
     @cached_property
     def load_counts(self) -> DataFrame:
-        return self.stored.select(
+        return self._movies.select(
             "poll_id", F.col("id").alias("movie_id"), "kind",
             F.col("cast_rows").cast("bigint").alias("cast_rows"),
             F.col("crew_rows").cast("bigint").alias("crew_rows"),
@@ -233,7 +244,7 @@ class PollLoad:
     @cached_property
     def list_rejects(self) -> DataFrame:
         """Refused credit lists of occurrences that are stored."""
-        stored = self.stored.filter(F.col("fetch_ok") & (F.col("cast_refused") | F.col("crew_refused")))
+        stored = self._movies.filter(F.col("fetch_ok") & (F.col("cast_refused") | F.col("crew_refused")))
         cast = stored.filter("cast_refused").select(
             "poll_id", F.lit("cast_list").alias("kind"), F.col("listed_id").alias("movie_id"), "occ"
         )
