@@ -18,9 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.credits import cast_signature, crew_signature, raw_cast, raw_crew
+from marquee.operators.prefix import running
+from marquee.session import materialize
 
 ID_OFFSET = 1_000_000
 DEFAULT_CHUNK = 4096
+# Consecutive integers per block of the id-allocation running scans.
+VALUE_BLOCK = 1 << 16
+# Largest poll (listed occurrences) whose id allocation is sorted in one task.
+WINDOW_LIMIT = 2_000_000
 
 
 def enrich(elements: DataFrame, credits: DataFrame) -> DataFrame:
@@ -98,7 +104,8 @@ def dedup_by_credits(labelled: DataFrame) -> DataFrame:
     return labelled.select("poll_id", "id", "occ", "page", "pos", "outcome")
 
 
-def allocate_ids(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSET) -> DataFrame:
+def allocate_ids(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSET,
+                 window_limit: int = WINDOW_LIMIT) -> DataFrame:
     """New ids for the variants of each poll, colliding with no listed id and no other variant.
 
     ``labelled`` has poll_id, id, occ, outcome for every listed occurrence with
@@ -114,7 +121,19 @@ def allocate_ids(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSE
         new_i  = slot_i + #{k : b_k - (k - 1) <= slot_i}
     Reserved ids below the smallest home shift every rank equally and are
     dropped first.
+
+    The running counts are windows per poll when the largest poll has at most
+    ``window_limit`` listed occurrences (one scalar is computed to check), and
+    bounded-size scans otherwise; both give the same ids.
     """
+    largest = labelled.groupBy("poll_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if largest is not None and largest <= window_limit:
+        return allocate_ids_by_windows(labelled, id_less, offset)
+    return allocate_ids_by_scans(labelled, id_less, offset)
+
+
+def allocate_ids_by_windows(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSET) -> DataFrame:
+    """:func:`allocate_ids` with one window per poll, for polls of bounded size."""
     reserved = (
         labelled.select("poll_id", F.col("id").alias("value"))
         .unionByName(id_less.select("poll_id", F.lit(0).cast("bigint").alias("value")))
@@ -173,3 +192,83 @@ def allocate_ids(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSE
         new_id.cast("bigint").alias("new_id"),
         (new_id > F.col("value")).alias("probed"),
     )
+
+
+def allocate_ids_by_scans(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSET,
+                          chunk: int = DEFAULT_CHUNK, value_block: int = VALUE_BLOCK) -> DataFrame:
+    """:func:`allocate_ids` for polls too large to sort in one task.
+
+    Every running count and maximum is computed by
+    :func:`marquee.operators.prefix.running` over blocks of ``value_block``
+    consecutive integers and cells of one value's next ``chunk`` arrivals, so
+    no poll, and no id repeated without end, is sorted in one task.  The small
+    frames between scans are materialized, which keeps each plan short.
+    """
+    reserved = (
+        labelled.select("poll_id", F.col("id").alias("value"))
+        .unionByName(id_less.select("poll_id", F.lit(0).cast("bigint").alias("value")))
+        .distinct()
+    )
+    variants = labelled.filter(F.col("outcome") == "variant").select(
+        "poll_id", "id", "occ", (F.col("id") + F.lit(offset)).alias("home")
+    )
+    lowest = variants.groupBy("poll_id").agg(F.min("home").alias("lowest_home"))
+    reserved = materialize(reserved.join(lowest, "poll_id").filter(F.col("value") >= F.col("lowest_home")).select(
+        "poll_id", "value"
+    ))
+    variants = materialize(variants)
+
+    def by(value: str, *cells: str) -> dict:
+        """Running-scan layout for the order (value, *cells, occ)."""
+        return {
+            "group": ["poll_id"],
+            "block": F.floor(F.col(value) / value_block),
+            "cell": [F.col(value), *[F.col(c) for c in cells], F.floor(F.col("occ") / chunk)],
+            "row_order": ["occ"],
+        }
+
+    # free_i: rank of each home among unreserved integers (relative to the dropped prefix).
+    # At an equal value a variant sorts first, so only strictly smaller reserved ids count.
+    events = variants.select(
+        "poll_id", F.col("home").alias("value"), F.lit(0).alias("is_reserved"), "id", "occ"
+    ).unionByName(
+        reserved.select("poll_id", "value", F.lit(1).alias("is_reserved"),
+                        F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("int").alias("occ"))
+    )
+    counted = running(events, ["is_reserved"], suffix="_below", **by("value", "is_reserved", "id"))
+    ranked = materialize(counted).filter(F.col("is_reserved") == 0).select(
+        "poll_id", "id", "occ", "value", (F.col("value") - F.col("is_reserved_below")).alias("free"),
+        F.lit(1).alias("one"),
+    )
+    numbered = running(ranked, ["one"], suffix="_before", **by("id")).withColumn(
+        "i", F.col("one_before") + 1
+    ).withColumn("gap", F.col("free") - F.col("i"))
+    slots = running(materialize(numbered), ["gap"], how="max", inclusive=True, suffix="_max", **by("id")).withColumn(
+        "slot", F.col("i") + F.col("gap_max")
+    )
+
+    # new_i: map the slot back to an integer by counting reserved ids whose rank is at most the slot.
+    reserved_ranked = running(
+        reserved.withColumn("one", F.lit(1)).withColumn("occ", F.lit(None).cast("int")),
+        ["one"], suffix="_before", **by("value"),
+    ).select(
+        "poll_id",
+        (F.col("value") - F.col("one_before")).alias("key"),
+        F.lit(1).alias("is_reserved"),
+        F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("int").alias("occ"),
+        F.lit(None).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("slot"),
+    )
+    slot_events = materialize(slots).select(
+        "poll_id", F.col("slot").alias("key"), F.lit(0).alias("is_reserved"), "id", "occ", "value", "slot"
+    ).unionByName(materialize(reserved_ranked))
+    # At an equal key a reserved id sorts first, so it counts as at most the slot.
+    mapped = running(
+        slot_events.withColumn("is_variant", 1 - F.col("is_reserved")),
+        ["is_reserved"], inclusive=True, suffix="_upto", **by("key", "is_variant", "id"),
+    ).filter(F.col("is_reserved") == 0)
+    new_id = F.col("slot") + F.col("is_reserved_upto")
+    return mapped.select(
+        "poll_id", "id", "occ",
+        new_id.cast("bigint").alias("new_id"),
+        (new_id > F.col("value")).alias("probed"),
+    )

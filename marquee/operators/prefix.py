@@ -40,11 +40,28 @@ def sums_before(df: DataFrame, values: list[str], group: list[str], block: Colum
     The order within a group is (block, *cell, *row_order); ``block`` and the
     ``cell`` columns are integer columns computed from the row, and NULLs
     sort first, as in an ascending window.  ``group`` columns are never NULL.
+    """
+    return running(df, values, group, block, cell, row_order, how="sum", suffix=suffix)
+
+
+def running(df: DataFrame, values: list[str], group: list[str], block: Column, cell: list[Column],
+            row_order: list[str], how: str = "sum", inclusive: bool = False,
+            suffix: str = "_before") -> DataFrame:
+    """Add ``v + suffix`` for each column v: the running ``how`` ('sum' or 'max') of v.
+
+    The running value covers the earlier rows of the group, and the row itself
+    when ``inclusive``; an empty sum is 0, an empty max NULL.  Order, blocks
+    and cells are as in :func:`sums_before`.
 
     ``df`` is read once: cell totals come out of the same window pass that
     numbers the rows, and the final join is on that pass's partitioning, so
     only the (small) per-cell table is shuffled again.
     """
+    agg = {"sum": F.sum, "max": F.max}[how]
+
+    def empty(col: Column) -> Column:
+        return F.coalesce(col, F.lit(0)) if how == "sum" else col
+
     block_col = "_prefix_block"
     cell_cols = [f"_prefix_cell{i}" for i in range(len(cell))]
     keyed = df.withColumn(block_col, _key(block))
@@ -54,34 +71,31 @@ def sums_before(df: DataFrame, values: list[str], group: list[str], block: Colum
     block_key = [*group, block_col]
 
     cell_order = Window.partitionBy(*cell_key).orderBy(*row_order)
-    in_cell = cell_order.rowsBetween(Window.unboundedPreceding, -1)
+    in_cell = cell_order.rowsBetween(Window.unboundedPreceding, -1 if not inclusive else 0)
     whole_cell = cell_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = keyed.withColumn("_prefix_first", F.row_number().over(cell_order) == 1)
     for v in values:
-        rows = rows.withColumn(f"_row_{v}", F.coalesce(F.sum(v).over(in_cell), F.lit(0))).withColumn(
-            f"_cell_total_{v}", F.sum(v).over(whole_cell)
+        rows = rows.withColumn(f"_row_{v}", empty(agg(v).over(in_cell))).withColumn(
+            f"_cell_total_{v}", agg(v).over(whole_cell)
         )
 
     cells = rows.filter("_prefix_first").select(*cell_key, *[f"_cell_total_{v}" for v in values])
     in_block = _before(block_key, cell_cols)
     for v in values:
-        cells = cells.withColumn(f"_cell_{v}", F.coalesce(F.sum(f"_cell_total_{v}").over(in_block), F.lit(0)))
+        cells = cells.withColumn(f"_cell_{v}", empty(agg(f"_cell_total_{v}").over(in_block)))
 
-    blocks = cells.groupBy(*block_key).agg(*[F.sum(f"_cell_total_{v}").alias(f"_block_total_{v}") for v in values])
+    blocks = cells.groupBy(*block_key).agg(*[agg(f"_cell_total_{v}").alias(f"_block_total_{v}") for v in values])
     in_group = _before(group, [block_col])
     for v in values:
-        blocks = blocks.withColumn(
-            f"_block_{v}", F.coalesce(F.sum(f"_block_total_{v}").over(in_group), F.lit(0))
-        )
+        blocks = blocks.withColumn(f"_block_{v}", empty(agg(f"_block_total_{v}").over(in_group)))
 
     offsets = cells.select(*cell_key, *[f"_cell_{v}" for v in values]).join(
         blocks.select(*block_key, *[f"_block_{v}" for v in values]), block_key
     )
     out = rows.join(offsets, cell_key)
     for v in values:
-        out = out.withColumn(
-            f"{v}{suffix}", F.col(f"_row_{v}") + F.col(f"_cell_{v}") + F.col(f"_block_{v}")
-        )
+        parts = [F.col(f"_row_{v}"), F.col(f"_cell_{v}"), F.col(f"_block_{v}")]
+        out = out.withColumn(f"{v}{suffix}", parts[0] + parts[1] + parts[2] if how == "sum" else F.greatest(*parts))
     temp = [block_col, *cell_cols, "_prefix_first"] + [
         f"_{kind}_{v}" for v in values for kind in ("row", "cell_total", "cell", "block")
     ]

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import assert_same, rows_of
-from marquee.operators.prefix import sums_before
+from marquee.operators.prefix import running, sums_before
 
 
 @pytest.mark.parametrize("page_block,chunk", [(1, 1), (2, 3), (1024, 4096)])
@@ -32,3 +32,15 @@ def test_matches_plain_window(spark, page_block, chunk):
     )
     cols = ["poll", "page", "pos", "occ", "a", "b", "a_before", "b_before"]
     assert_same(rows_of(got.select(*cols)), rows_of(want.select(*cols)), f"{page_block}/{chunk}")
+
+
+@pytest.mark.parametrize("block_size", [1, 3, 100])
+def test_running_max_inclusive(spark, block_size):
+    rng = random.Random(11)
+    rows = [(g, k, rng.choice([None, rng.randint(-50, 50)])) for g in (1, 2) for k in range(40)]
+    df = spark.createDataFrame(rows, "g int, k int, v int")
+    got = running(df, ["v"], ["g"], block=F.floor(F.col("k") / block_size), cell=[F.col("k")],
+                  row_order=["k"], how="max", inclusive=True, suffix="_max")
+    w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("v_max", F.max("v").over(w))
+    assert_same(rows_of(got.select("g", "k", "v", "v_max")), rows_of(want), f"block {block_size}")
