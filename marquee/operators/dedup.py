@@ -105,7 +105,7 @@ def dedup_by_credits(labelled: DataFrame) -> DataFrame:
 
 
 def allocate_ids(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSET,
-                 window_limit: int = WINDOW_LIMIT) -> DataFrame:
+                 window_limit: int = WINDOW_LIMIT, largest_poll: int | None = None) -> DataFrame:
     """New ids for the variants of each poll, colliding with no listed id and no other variant.
 
     ``labelled`` has poll_id, id, occ, outcome for every listed occurrence with
@@ -123,15 +123,22 @@ def allocate_ids(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSE
     dropped first.
 
     The running counts are windows per poll when the largest poll has at most
-    ``window_limit`` listed occurrences (one scalar is computed to check), and
-    bounded-size scans otherwise; both give the same ids.
+    ``window_limit`` listed occurrences, and bounded-size scans otherwise; both
+    give the same ids.  ``largest_poll`` is that figure when the caller knows
+    it; else one scalar is computed from ``labelled``.
     """
-    largest = labelled.groupBy("poll_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if largest is not None and largest <= window_limit:
+    largest = largest_poll if largest_poll is not None else largest_poll_size(labelled)
+    if largest <= window_limit:
         return allocate_ids_by_windows(labelled, id_less, offset)
     return allocate_ids_by_scans(labelled, id_less, offset)
 
 
+def largest_poll_size(occurrences: DataFrame) -> int:
+    """Rows of the poll with the most rows (0 when there are none)."""
+    largest = occurrences.groupBy("poll_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return largest or 0
+
+
 def allocate_ids_by_windows(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSET) -> DataFrame:
     """:func:`allocate_ids` with one window per poll, for polls of bounded size."""
     reserved = (

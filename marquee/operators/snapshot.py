@@ -97,7 +97,10 @@ class PollLoad:
 
     @cached_property
     def new_ids(self) -> DataFrame:
-        return dedup.allocate_ids(self.labelled, self.id_less)
+        # Labelled occurrences are the signed ones, one for one; the signed
+        # frame is the materialized one, so counting it is a cheap scan.
+        largest = dedup.largest_poll_size(self.signed.select("poll_id"))
+        return dedup.allocate_ids(self.labelled, self.id_less, largest_poll=largest)
 
     @cached_property
     def candidates(self) -> DataFrame:
