@@ -4,7 +4,9 @@ import pytest
 
 from helpers import assert_same, rows_of
 from marquee.operators import dedup
+from marquee.operators.snapshot import PollLoad
 from marquee.plans import jobs
+from marquee.session import materialize
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
@@ -15,3 +17,12 @@ def test_scans_match_windows(spark, data_root, sample):
     assert_same(rows_of(by_scans), rows_of(by_windows), sample)
     forced = dedup.allocate_ids(load.labelled, load.id_less, window_limit=0)
     assert_same(rows_of(forced), rows_of(by_windows), f"{sample} dispatch")
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_bounded_scans_store_the_same_snapshot(spark, data_root, sample):
+    # window_limit=0 sends every poll down the bounded-scan path.
+    plain = jobs.poll_load(spark, f"{data_root}/{sample}")
+    scanned = PollLoad(plain.listing_pages, plain.credit_responses, materialize=materialize, window_limit=0)
+    for name in ("snapshot_movies", "snapshot_cast", "snapshot_crew", "load_counts"):
+        assert_same(rows_of(getattr(scanned, name)), rows_of(getattr(plain, name)), f"{sample} {name}")
