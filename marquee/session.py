@@ -7,6 +7,7 @@ every executor can reach.  On a cluster that is the folder the cluster names in
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -47,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
             )
@@ -58,18 +59,38 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     The frame is written as Parquet under a fresh folder and read back, so it
     is computed exactly once, later plans read only the columns they use, and
     a lost executor costs a re-read instead of a recomputation from the
-    landed files.
+    landed files.  The folder is removed when the session's JVM ends, or
+    earlier by :func:`discard`.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    options = {"compression": compression} if compression else {}
+    df.write.options(**options).parquet(path)
+    fs, folder = _hadoop_path(spark, path)
+    fs.deleteOnExit(folder)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._scratch_path = path
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the folders of frames that :func:`materialize` returned and nothing reads any more."""
+    for df in frames:
+        path = getattr(df, "_scratch_path", None)
+        if path:
+            fs, folder = _hadoop_path(df.sparkSession, path)
+            fs.delete(folder, True)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def warehouse_dir(spark: SparkSession) -> str:
