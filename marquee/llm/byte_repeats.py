@@ -81,7 +81,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     unit = Unit(byte_values, length, min(GRAM_BYTES, length))
 
     def content(text: bytes, windows: np.ndarray, start: int, first: int, count: int) -> bytes:
-        return text[start : start + count - 1 + length]
+        return text[first + start : first + start + count - 1 + length]
 
     runs = repeated_runs(texts, unit, content, sketch_bits)
     groups = materialize(

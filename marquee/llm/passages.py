@@ -40,7 +40,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def _window_hashes(text: bytes, windows: np.ndarray, start: int, first: int, count: int) -> bytes:
-    return windows[start - first : start - first + count].tobytes()
+    return windows[start : start + count].tobytes()
 
 
 def _window_payload(payloads: list[bytes]) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.sketch import maybe_repeated, repeated_cells
-from marquee.llm.spans import anchored_runs
+from marquee.llm.spans import anchored_runs, run_digests, span_hashes
 from marquee.session import materialize
 
 SKETCH_BITS = 25
@@ -41,7 +41,7 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _anchors(text: bytes, unit: Unit) -> Iterator[np.ndarray]:
-    for _, _, anchors, _, _ in anchored_runs(unit.hashes(text), unit.window, unit.gram):
+    for _, _, _, _, anchors, _ in anchored_runs(unit.hashes(text), unit.window, unit.gram):
         yield anchors
 
 
@@ -50,13 +50,16 @@ def _runs(batches: Iterator[pa.RecordBatch], unit: Unit, cells: np.ndarray, payl
         rows, columns, payloads = [], [[], [], [], []], []
         for row, text in enumerate(batch.column("text")):
             text = text.as_py()
-            for starts, counts, anchors, digests, windows in anchored_runs(unit.hashes(text), unit.window, unit.gram):
+            for first, part, starts, counts, anchors, places in anchored_runs(unit.hashes(text), unit.window, unit.gram):
                 keep = np.flatnonzero(maybe_repeated(cells, anchors))
                 if len(keep):
+                    windows = span_hashes(part, unit.window)
+                    starts, counts = starts[keep], counts[keep]
+                    digests = run_digests(windows, starts, counts, places[keep])
+                    payloads.extend(payload(text, windows, s, first, n) for s, n in zip(starts.tolist(), counts.tolist()))
                     rows.append(np.full(len(keep), row))
-                    for column, values in zip(columns, (starts, counts, anchors, digests)):
-                        column.append(values[keep])
-                    payloads.extend(payload(text, windows, starts[k], starts[0], counts[k]) for k in keep)
+                    for column, values in zip(columns, (starts + first, counts, anchors[keep], digests)):
+                        column.append(values)
         if rows:
             at = pa.array(np.concatenate(rows))
             start, count, anchor, digest = (np.concatenate(c).view(np.int64) for c in columns)
@@ -71,6 +74,8 @@ def repeated_runs(texts: DataFrame, unit: Unit, payload: Callable, sketch_bits:
     """Every run of windows whose anchor may occur twice: (id, text_key, start, n, anchor, digest, payload).
 
     No repeated window is left out; some runs that occur once are included.
+    ``payload(text, windows, start, first, count)`` gives what a run brings
+    along: its first window is ``windows[start]``, at unit ``first + start``.
     """
     cells = repeated_cells(texts.select("text"), lambda text: _anchors(text, unit), sketch_bits)
     shared = texts.sparkSession.sparkContext.broadcast(cells)

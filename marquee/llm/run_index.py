@@ -47,6 +47,7 @@ class RunLengthIndex:
         key = np.zeros(size, np.int64)
         for j in range(_PACK):
             key = (key << 9) | np.where(j < self._left, self._symbols[j : j + size], 0)
+        self._packed = np.r_[key, 0]
         ended = np.where(self._left < _PACK, place + self._left + 1, 0)  # equal ends sort by segment
         order = np.lexsort((ended, key))
         new = np.r_[True, (key[order][1:] != key[order][:-1]) | (ended[order][1:] != ended[order][:-1])]
@@ -71,6 +72,12 @@ class RunLengthIndex:
         """Length of the common beginning of the suffixes at a and b; 0 where either is missing."""
         out = np.zeros(len(a), np.int64)
         going = np.flatnonzero((a >= 0) & (b >= 0))
+        while len(going):  # whole packs first, while neither side ends
+            x, y = a[going] + out[going], b[going] + out[going]
+            whole = (self._packed[x] == self._packed[y]) & (self._left[x] >= _PACK) & (self._left[y] >= _PACK)
+            going = going[whole]
+            out[going] += _PACK
+        going = np.flatnonzero((a >= 0) & (b >= 0))
         while len(going):
             x, y = self._symbols[a[going] + out[going]], self._symbols[b[going] + out[going]]
             going = going[(x == y) & (x != 0)]

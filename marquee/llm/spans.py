@@ -58,21 +58,23 @@ def window_anchors(grams: np.ndarray, span: int) -> np.ndarray:
 def anchored_runs(units: np.ndarray, window: int, gram: int):
     """Split the window starts of a text into runs that share one anchor.
 
-    Yields ``(starts, counts, anchors, digests, windows)`` for each stretch of
-    the text: run r holds the windows that start at ``starts[r]`` and the next
+    Yields ``(first, part, starts, counts, anchors, places)`` for each stretch
+    ``part`` of the text, which begins at unit ``first``: run r holds the
+    windows that start at ``starts[r]`` of the stretch and the next
     ``counts[r] - 1`` places, ``anchors[r]`` is the hash of the gram they all
-    chose, ``digests[r]`` identifies the whole content the run covers, and
-    ``windows`` the hash of each window of the stretch, the first one being at
-    ``starts[0]``.  Two equal windows, wherever they are, have equal anchors.
+    chose and ``places[r]`` where it stands.  Two equal windows, wherever they
+    are, have equal anchors.
     """
     for first in range(0, len(units) - window + 1, STRETCH):
         part = units[first : first + STRETCH + window - 1]
         grams = span_hashes(part, gram)
         chosen = window_anchors(grams, window - gram + 1)
-        windows = span_hashes(part, window)
-        begins = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
-        counts = np.diff(np.r_[begins, len(chosen)])
-        at = chosen[begins]
-        shape = ((at - begins) * window + counts).astype(np.uint64)
-        digests = mix(mix(windows[begins], windows[begins + counts - 1]), shape)
-        yield begins + first, counts, grams[at], digests, windows
+        starts = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+        places = chosen[starts]
+        yield first, part, starts, np.diff(np.r_[starts, len(chosen)]), grams[places], places
+
+
+def run_digests(windows: np.ndarray, starts: np.ndarray, counts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash for the whole content of each run, given the hash of every window of its stretch."""
+    shape = (places - starts).astype(np.uint64) * np.uint64(1 << 20) + counts.astype(np.uint64)
+    return mix(mix(windows[starts], windows[starts + counts - 1]), shape)
