@@ -16,10 +16,13 @@ driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.analytics import credited_people
+from marquee.operators.components import connected_components
 from marquee.operators.pairs import block_pairs
 from marquee.session import materialize
 
@@ -30,29 +33,20 @@ def _membership(cast: DataFrame) -> DataFrame:
     return materialize(credited_people(cast))
 
 
-def costar_components(cast: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def costar_components(cast: DataFrame) -> DataFrame:
     """Each performer's component (its smallest name) and the component's size.
 
-    Min-label propagation on the bipartite graph: a film takes the smallest
-    label of its performers, a performer the smallest label of its films.
+    Linking every performer of a film to the film's smallest name joins the
+    same people as all their pairs would.
     """
     members = _membership(cast)
-    labels = members.select("name").distinct().withColumn("label", F.col("name"))
-    labels = materialize(labels)
-    for _ in range(max_rounds):
-        film_label = members.join(labels, "name").groupBy("movie_id").agg(F.min("label").alias("film_label"))
-        proposed = members.join(film_label, "movie_id").groupBy("name").agg(F.min("film_label").alias("proposal"))
-        updated = labels.join(proposed, "name", "left").select(
-            "name", F.least("label", F.coalesce("proposal", "label")).alias("label"),
-            (F.coalesce(F.col("proposal"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = materialize(updated)
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
-    return labels.join(sizes, "label").select("name", F.col("label").alias("component"), "size")
+    first = members.groupBy("movie_id").agg(F.min("name").alias("first_name"))
+    linked = connected_components(members.join(first, "movie_id"), "name", "first_name")
+    labels = members.select("name").distinct().join(linked.withColumnRenamed("node", "name"), "name", "left").select(
+        "name", F.coalesce("component", "name").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return labels.join(sizes, "component").select("name", "component", "size")
 
 
 def costar_edges(cast: DataFrame) -> DataFrame:
@@ -64,7 +58,7 @@ def costar_edges(cast: DataFrame) -> DataFrame:
     return pairs.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def actor_centrality(cast: DataFrame, tol: float = 1e-7, max_rounds: int = 1000,
+def actor_centrality(cast: DataFrame, tol: float = 1e-7,
                      checkpoint_every: int = 5) -> DataFrame:
     """PageRank (damping 0.85) on the co-star graph; ranks sum to 1.
 
@@ -89,7 +83,7 @@ def actor_centrality(cast: DataFrame, tol: float = 1e-7, max_rounds: int = 1000,
     ranks = nodes.select("name", "deg", F.lit(1.0 / n).alias("rank"))
     dangling = stats["isolated"] / n
     previous = None
-    for i in range(max_rounds):
+    for i in count():
         contrib = out_edges.join(ranks.select(F.col("name").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") / F.col("deg")).alias("inflow")
         )
@@ -123,7 +117,7 @@ def _default_source(members: DataFrame) -> str | None:
     return best[0]["name"] if best else None
 
 
-def degrees_of_separation(cast: DataFrame, source: str | None = None, max_rounds: int = 10_000) -> DataFrame:
+def degrees_of_separation(cast: DataFrame, source: str | None = None) -> DataFrame:
     """Fewest co-star edges from ``source`` to every reachable performer.
 
     By default the source is the performer with the most films (smallest name
@@ -140,7 +134,7 @@ def degrees_of_separation(cast: DataFrame, source: str | None = None, max_rounds
     reached = reached.join(members.select("name").distinct(), "name", "left_semi")
     frontier = reached
     films_seen = spark.createDataFrame([], "movie_id bigint")
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         films = members.join(frontier.select("name"), "name", "left_semi").select("movie_id").distinct()
         films = films.join(films_seen, "movie_id", "left_anti")
         nxt = (

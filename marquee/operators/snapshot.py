@@ -17,7 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import TITLE_WIDTH, cut
@@ -57,7 +57,6 @@ class PollLoad:
     chunk: int = dedup.DEFAULT_CHUNK
     materialize: Callable[[DataFrame], DataFrame] | None = None
     keep: tuple[str, ...] = ("elements", "signed")
-    window_limit: int = dedup.WINDOW_LIMIT
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.materialize(df) if self.materialize and name in self.keep else df
@@ -98,16 +97,7 @@ class PollLoad:
 
     @cached_property
     def new_ids(self) -> DataFrame:
-        return dedup.allocate_ids(
-            self.labelled, self.id_less, window_limit=self.window_limit, largest_poll=self.largest_poll
-        )
-
-    @cached_property
-    def largest_poll(self) -> int:
-        """Listed elements of the largest poll: it bounds both the occurrences
-        and the stored movies of every poll.  The elements frame is the
-        materialized one in jobs, so counting it is a cheap scan."""
-        return dedup.largest_poll_size(self.elements.select("poll_id"))
+        return dedup.allocate_ids(self.labelled, self.id_less)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -190,25 +180,18 @@ class PollLoad:
     def stored(self) -> DataFrame:
         """Stored movies with their credit lists, list sizes and key offsets."""
         # Offsets are running sums in the order (base_page, base_pos, occ) of
-        # each poll: one window per poll while polls are small enough for one
-        # task, else computed over cells of one base's next `chunk` arrivals
-        # and blocks of PAGE_BLOCK pages, so no poll is sorted in one task.
-        if self.largest_poll <= self.window_limit:
-            order = Window.partitionBy("poll_id").orderBy("base_page", "base_pos", "occ").rowsBetween(
-                Window.unboundedPreceding, -1
-            )
-            return self._keep(self.sized.withColumn(
-                "cast_offset", F.coalesce(F.sum("cast_rows").over(order), F.lit(0))
-            ).withColumn("crew_offset", F.coalesce(F.sum("crew_rows").over(order), F.lit(0))), "stored")
+        # each poll, computed on narrow rows over cells of one base's next
+        # `chunk` arrivals and blocks of PAGE_BLOCK pages, so no poll is sorted
+        # in one task and no credit list is.
+        sized = self._keep(self.sized, "stored")
         offsets = sums_before(
-            self.sized, ["cast_rows", "crew_rows"], ["poll_id"],
+            sized.select("poll_id", "id", "base_page", "base_pos", "occ", "cast_rows", "crew_rows"),
+            ["cast_rows", "crew_rows"], ["poll_id"],
             block=F.floor(F.col("base_page") / PAGE_BLOCK),
             cell=[F.col("base_page"), F.col("base_pos"), F.floor(F.col("occ") / self.chunk)],
             row_order=["occ"], suffix="_offset",
-        )
-        return self._keep(offsets.withColumnsRenamed(
-            {"cast_rows_offset": "cast_offset", "crew_rows_offset": "crew_offset"}
-        ), "stored")
+        ).select("poll_id", "id", F.col("cast_rows_offset").alias("cast_offset"), F.col("crew_rows_offset").alias("crew_offset"))
+        return self._keep(sized.join(offsets, ["poll_id", "id"]), "stored")
 
     @property
     def _movies(self) -> DataFrame:

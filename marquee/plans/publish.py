@@ -14,6 +14,7 @@ previous snapshot readable.  Parquet has no multi-table transaction; the
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from datetime import datetime, timezone
@@ -61,9 +62,10 @@ SNAPSHOT_TABLES = {
 
 
 def dataset_root(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """A folder under the warehouse for one data folder's published tables."""
-    slug = re.sub(r"[^A-Za-z0-9._-]+", "_", data_dir.rstrip("/").split("/")[-1]) or "data"
-    return f"{warehouse_dir(spark)}/{slug}/{purpose}"
+    """A folder under the warehouse for one data folder's published tables, named from its full path."""
+    full = data_dir.rstrip("/")
+    slug = re.sub(r"[^A-Za-z0-9._-]+", "_", full.split("/")[-1]) or "data"
+    return f"{warehouse_dir(spark)}/{slug}-{hashlib.sha256(full.encode()).hexdigest()[:12]}/{purpose}"
 
 
 def new_run_id(prefix: str = "run") -> str:
@@ -112,10 +114,16 @@ def publish(load: PollLoad, root: str, run_id: str, polls: DataFrame) -> DataFra
 
     ``polls`` has poll_id and polled_at.  Movies, cast, crew and rejects go
     first; the summary rows are appended to ``runs`` only after all four
-    writes succeeded.
+    writes succeeded.  Each attempt writes under a name of its own that begins
+    with ``run_id``: what a failed attempt left is never read, and a run that
+    is already published is returned as it is.
     """
     spark = load.listing_pages.sparkSession
     create_tables(spark, root)
+    done = read_runs(spark, root).filter(F.col("run_id").startswith(f"{run_id}."))
+    if done.limit(1).count():
+        return done.select(*SUMMARY_COLUMNS)
+    run_id = f"{run_id}.{uuid.uuid4().hex[:8]}"
     tag = F.lit(run_id).alias("run_id")
     stored = load.stored
     outputs = {
@@ -190,19 +198,20 @@ def insert_new_movies_into(spark: SparkSession, data_dir: str, table: str) -> Da
     rerun returns (and inserts) nothing.
     """
     cat = Catalog(spark, data_dir)
-    if not tables.path_exists(spark, table):
-        cat.movies.select(*MOVIE_TABLE_SCHEMA.fieldNames()).write.parquet(table)
+    if tables.latest_version(spark, table) is None:  # no complete copy of the stored movies yet
+        tables.write_version(cat.movies.select(*MOVIE_TABLE_SCHEMA.fieldNames()), table)
+    current = tables.latest_version(spark, table)
     newest = history.newest_polls(cat.listing_pages, 1)
     load = PollLoad(cat.listing_pages.filter(F.col("poll_id") == newest[0]) if newest else cat.listing_pages.limit(0),
                     cat.credit_responses.filter(F.col("poll_id") == newest[0]) if newest else cat.credit_responses.limit(0),
                     materialize=materialize)
     candidates = materialize(load.snapshot_movies.drop("poll_id"))
-    existing = spark.read.schema(MOVIE_TABLE_SCHEMA).parquet(table).select("id")
+    existing = spark.read.schema(MOVIE_TABLE_SCHEMA).parquet(current).select("id")
     inserted = materialize(candidates.join(existing, "id", "left_anti"))
     run_id = new_run_id("insert")
     counts = inserted.agg(F.count(F.lit(1)).alias("inserted")).collect()[0]["inserted"]
     total = candidates.count()
-    inserted.write.mode("append").parquet(table)
+    inserted.write.mode("append").parquet(current)
     log = spark.createDataFrame(
         [(run_id, newest[0] if newest else None, counts, total - counts)], INSERT_LOG_SCHEMA
     )
@@ -211,9 +220,8 @@ def insert_new_movies_into(spark: SparkSession, data_dir: str, table: str) -> Da
 
 
 def insert_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the newest poll's movies into a fresh copy of the data folder's movie table."""
-    table = f"{dataset_root(spark, data_dir, 'stored')}/movies-{uuid.uuid4().hex[:12]}"
-    return insert_new_movies_into(spark, data_dir, table)
+    """Insert the newest poll's movies into the movie table kept for the data folder."""
+    return insert_new_movies_into(spark, data_dir, dataset_root(spark, data_dir, "stored/movies"))
 
 
 def json_records(df: DataFrame, key: str = "id") -> DataFrame:

@@ -1,28 +1,90 @@
-"""Both ways of allocating variant ids give the same ids."""
+"""Allocated variant ids and surrogate keys against one plain window per poll."""
 
 import pytest
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from helpers import assert_same, rows_of
 from marquee.operators import dedup
-from marquee.operators.snapshot import PollLoad
+from marquee.operators.dedup import ID_OFFSET
 from marquee.plans import jobs
-from marquee.session import materialize
+
+
+def allocate_ids_by_windows(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSET) -> DataFrame:
+    """The same ids by sorting each whole poll, which only small polls allow."""
+    reserved = (
+        labelled.select("poll_id", F.col("id").alias("value"))
+        .unionByName(id_less.select("poll_id", F.lit(0).cast("bigint").alias("value")))
+        .distinct()
+    )
+    variants = labelled.filter(F.col("outcome") == "variant").select(
+        "poll_id", "id", "occ", (F.col("id") + F.lit(offset)).alias("home")
+    )
+    lowest = variants.groupBy("poll_id").agg(F.min("home").alias("lowest_home"))
+    reserved = reserved.join(lowest, "poll_id").filter(F.col("value") >= F.col("lowest_home")).select(
+        "poll_id", "value"
+    )
+
+    # free_i: rank of each home among unreserved integers (relative to the dropped prefix).
+    events = variants.select(
+        "poll_id", F.col("home").alias("value"), F.lit(1).alias("kind"), "id", "occ"
+    ).unionByName(
+        reserved.select("poll_id", "value", F.lit(0).alias("kind"),
+                        F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("int").alias("occ"))
+    )
+    # At an equal value a variant sorts first, so only strictly smaller reserved ids count.
+    by_value = Window.partitionBy("poll_id").orderBy(F.col("value"), F.col("kind").desc(), "id", "occ").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    counted = events.withColumn("reserved_below", F.sum(1 - F.col("kind")).over(by_value))
+    ranked = counted.filter(F.col("kind") == 1).select(
+        "poll_id", "id", "occ", "value", (F.col("value") - F.col("reserved_below")).alias("free")
+    )
+    by_variant = Window.partitionBy("poll_id").orderBy("id", "occ")
+    slots = ranked.withColumn("i", F.row_number().over(by_variant)).withColumn(
+        "slot",
+        F.col("i") + F.max(F.col("free") - F.col("i")).over(by_variant.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+
+    # new_i: map the slot back to an integer by counting reserved ids whose rank is at most the slot.
+    by_reserved = Window.partitionBy("poll_id").orderBy("value")
+    reserved_ranked = reserved.withColumn("k", F.row_number().over(by_reserved)).select(
+        "poll_id",
+        (F.col("value") - F.col("k") + 1).alias("key"),
+        F.lit(0).alias("kind"),
+        F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("int").alias("occ"),
+        F.lit(None).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("slot"),
+    )
+    slot_events = slots.select(
+        "poll_id", F.col("slot").alias("key"), F.lit(1).alias("kind"), "id", "occ", "value", "slot"
+    ).unionByName(reserved_ranked)
+    by_key = Window.partitionBy("poll_id").orderBy("key", "kind", "id", "occ").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    mapped = slot_events.withColumn("reserved_upto", F.sum(1 - F.col("kind")).over(by_key)).filter(
+        F.col("kind") == 1
+    )
+    new_id = F.col("slot") + F.col("reserved_upto")
+    return mapped.select(
+        "poll_id", "id", "occ",
+        new_id.cast("bigint").alias("new_id"),
+        (new_id > F.col("value")).alias("probed"),
+    )
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
-def test_scans_match_windows(spark, data_root, sample):
+def test_ids_match_windows(spark, data_root, sample):
     load = jobs.poll_load(spark, f"{data_root}/{sample}")
-    by_windows = dedup.allocate_ids_by_windows(load.labelled, load.id_less)
-    by_scans = dedup.allocate_ids_by_scans(load.labelled, load.id_less, chunk=2, value_block=8)
-    assert_same(rows_of(by_scans), rows_of(by_windows), sample)
-    forced = dedup.allocate_ids(load.labelled, load.id_less, window_limit=0)
-    assert_same(rows_of(forced), rows_of(by_windows), f"{sample} dispatch")
+    by_windows = rows_of(allocate_ids_by_windows(load.labelled, load.id_less))
+    assert_same(rows_of(dedup.allocate_ids(load.labelled, load.id_less, chunk=2, value_block=8)), by_windows, sample)
+    assert_same(rows_of(dedup.allocate_ids(load.labelled, load.id_less)), by_windows, f"{sample} default blocks")
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
-def test_bounded_scans_store_the_same_snapshot(spark, data_root, sample):
-    # window_limit=0 sends every poll down the bounded-scan path.
-    plain = jobs.poll_load(spark, f"{data_root}/{sample}")
-    scanned = PollLoad(plain.listing_pages, plain.credit_responses, materialize=materialize, window_limit=0)
-    for name in ("snapshot_movies", "snapshot_cast", "snapshot_crew", "load_counts"):
-        assert_same(rows_of(getattr(scanned, name)), rows_of(getattr(plain, name)), f"{sample} {name}")
+def test_key_offsets_match_windows(spark, data_root, sample):
+    load = jobs.poll_load(spark, f"{data_root}/{sample}")
+    order = Window.partitionBy("poll_id").orderBy("base_page", "base_pos", "occ").rowsBetween(Window.unboundedPreceding, -1)
+    expected = load.sized.select(
+        "poll_id", "id", *[F.coalesce(F.sum(f"{c}_rows").over(order), F.lit(0)).alias(f"{c}_offset") for c in ("cast", "crew")]
+    )
+    assert_same(rows_of(load.stored.select(*expected.columns)), rows_of(expected), sample)
