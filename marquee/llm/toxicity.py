@@ -31,6 +31,8 @@ MIN_CONTEXTS = 6
 MIN_LIFT = 25.0
 STEM_LENGTHS = (4, 5, 6)
 TREES, DEPTH = 20, 4
+# The sample is small, and each tree takes several passes over it.
+TRAIN_PARTITIONS = 6
 NO_LABELS_SCORE = 0.0
 
 # Second-person pronouns of English, German, French, Spanish, Italian and Portuguese.
@@ -185,7 +187,7 @@ def fit(labelled: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
     known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null and toxic in (0, 1)")
     total = known.count()
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = known.filter(place <= 1_000_000 * rows / max(total, 1)).withColumn("apart", F.pmod(F.crc32("text"), F.lit(4)) == 0).persist()
+    sample = known.filter(place <= 1_000_000 * rows / max(total, 1)).withColumn("apart", F.pmod(F.crc32("text"), F.lit(4)) == 0).repartition(TRAIN_PARTITIONS).persist()
     if sample.select("toxic").distinct().count() < 2:
         sample.unpersist()
         return ToxicityModel({}, None, None)
