@@ -31,10 +31,11 @@ def fetch_health(listing_pages: DataFrame, credit_responses: DataFrame) -> DataF
         *[F.count_if(F.col("outcome") == o).alias(f"{o}_pages") for o in listing.OUTCOMES],
     )
     ok = F.col("status") == 200
-    fetched = credit_responses.dropDuplicates(CREDIT_KEY).select(
+    # Bodies are judged before copies are dropped, so none of them is shuffled.
+    fetched = credit_responses.select(
         "poll_id", "movie_id", "occ",
         F.coalesce(ok & parse_object(F.col("body")).isNotNull(), F.lit(False)).alias("fetch_ok"),
-    )
+    ).dropDuplicates(CREDIT_KEY)
     requests = fetched.groupBy("poll_id").agg(
         F.count(F.lit(1)).alias("credit_requests"),
         F.count_if(~F.col("fetch_ok")).alias("credit_failures"),
@@ -52,15 +53,16 @@ def fetch_health(listing_pages: DataFrame, credit_responses: DataFrame) -> DataF
 
 
 def _replays(df: DataFrame, key: list[str], name: str) -> DataFrame:
-    cols = df.columns
-    per_key = df.groupBy(*key).agg(
+    # A digest stands for the whole row, so bodies stay where they are read.
+    whole_row = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns]))
+    per_key = df.select(*key, F.sha2(whole_row, 256).alias("digest")).groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*cols)).alias("versions"),
+        (F.min("digest") != F.max("digest")).alias("differ"),
     )
     return per_key.groupBy("poll_id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
-        F.count_if(F.col("versions") > 1).alias("conflicting"),
+        F.count_if("differ").alias("conflicting"),
     ).select(
         F.lit(name).alias("table_name"), "poll_id",
         F.col("rows").cast("bigint"), F.col("distinct_keys").cast("bigint"),
@@ -132,13 +134,12 @@ def popularity_changes(elements: DataFrame) -> DataFrame:
 STATE_FIELDS = ["title", "release_date", "popularity", "vote_average", "vote_count"]
 
 
-def latest_movie_state(elements: DataFrame) -> DataFrame:
-    """One current row per listed id: the values of its newest poll, nulls included.
+def latest_movie_state(firsts: DataFrame) -> DataFrame:
+    """One current row per id of ``firsts`` (first occurrences): its newest poll's values, nulls included.
 
     The newest row wins through max over (polled_at, poll_id, values), an
     aggregate with map-side combine, so landing order never matters.
     """
-    firsts = listing.first_occurrence(elements)
     latest = firsts.groupBy("id").agg(
         F.max(F.struct("polled_at", "poll_id", *STATE_FIELDS)).alias("s"),
         F.count(F.lit(1)).cast("bigint").alias("polls_seen"),

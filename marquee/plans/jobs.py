@@ -9,6 +9,7 @@ composes operators; jobs that publish or keep tables live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import analytics, approx, credits, dedup, fuzzy, graph, history, listing, quality
 from marquee.operators.snapshot import PollLoad
@@ -149,7 +150,8 @@ def popularity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_movie_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.latest_movie_state(listing.listing_elements(_catalog(spark, data_dir).listing_pages))
+    elements = listing.listing_elements(_catalog(spark, data_dir).listing_pages)
+    return history.latest_movie_state(listing.first_occurrence(elements))
 
 
 def variant_rate_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +163,11 @@ def credit_changes_between_polls(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = poll_load(spark, data_dir)
-    return history.snapshot_diff(load.snapshot_movies, load.pages)
+    cat = _catalog(spark, data_dir)
+    compared = F.col("poll_id").isin(history.newest_polls(cat.listing_pages, 2))
+    pages = cat.listing_pages.filter(compared)
+    load = PollLoad(pages, cat.credit_responses.filter(compared), materialize=materialize)
+    return history.snapshot_diff(load.snapshot_movies, pages)
 
 
 # The stored catalogue: integrity and quality.

@@ -135,6 +135,7 @@ def publish(load: PollLoad, root: str, run_id: str, polls: DataFrame) -> DataFra
     for name, df in outputs.items():
         fields = [f.name for f in SNAPSHOT_TABLES[name].fields if f.name not in ("poll_id", "run_id")]
         out = df.select("poll_id", tag, *fields)
+        out = out.hint("rebalance", F.col("poll_id"))  # few files for each poll
         out.write.mode("append").partitionBy("poll_id", "run_id").parquet(f"{root}/{name}")
     summary = poll_summaries(polls, load.labelled, stored, load.reject_bad_movies, load.list_rejects)
     record = summary.join(polls.select("poll_id", "polled_at"), "poll_id", "left").select(
@@ -266,37 +267,31 @@ MOVIE_STATE_SCHEMA = columns(
 )
 
 
-def merge_poll_rows(kept: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Per (id, poll_id) first-occurrence rows: fresh rows replace every row of their polls."""
-    touched = fresh.select("poll_id").distinct()
-    return kept.join(touched, "poll_id", "left_anti").unionByName(fresh.select(*STATE_SCHEMA.fieldNames()))
-
+def upsert_movie_state(spark: SparkSession, elements: DataFrame, table: str) -> DataFrame:
+    """Merge the first occurrences in ``elements`` into the current state kept at ``table``.
 
-def state_from_poll_rows(poll_rows: DataFrame) -> DataFrame:
-    """The current row per id: the newest poll's values, plus the number of polls listing it."""
-    fields = ["title", "release_date", "popularity", "vote_average", "vote_count"]
-    latest = poll_rows.groupBy("id").agg(
-        F.max(F.struct("polled_at", "poll_id", *fields)).alias("s"),
-        F.count(F.lit(1)).cast("bigint").alias("polls_seen"),
-    )
-    return latest.select(
-        "id", F.col("s.poll_id").alias("poll_id"), F.col("s.polled_at").alias("polled_at"),
-        *[F.col(f"s.{c}").alias(c) for c in fields], "polls_seen",
+    ``<table>/poll_rows`` holds one row per (poll, id), partitioned by poll;
+    only the polls in ``elements`` are replaced.  ``<table>/movies`` is keyed
+    by id: the ids those polls list are worked out again from their poll rows,
+    all others are carried over.  Merging the same polls again, or again after
+    a failure between the two writes, gives the same table.
+    """
+    firsts = materialize(listing.first_occurrence(elements).select(*STATE_SCHEMA.fieldNames()))
+    by_poll = firsts.hint("rebalance", F.col("poll_id"))
+    by_poll.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("poll_id").parquet(
+        f"{table}/poll_rows"
     )
+    listed = firsts.select("id").distinct()
+    poll_rows = tables.read_or_empty(spark, f"{table}/poll_rows", STATE_SCHEMA)
+    fresh = history.latest_movie_state(poll_rows.join(listed, "id", "left_semi"))
+    kept = read_movie_state(spark, table).join(listed, "id", "left_anti")
+    tables.write_version(kept.unionByName(fresh), f"{table}/movies")
+    return read_movie_state(spark, table)
 
 
-def upsert_movie_state(spark: SparkSession, elements: DataFrame, table: str) -> DataFrame:
-    """Merge the first occurrences in ``elements`` into the kept state table at ``table``.
-
-    The kept table holds one row per (id, poll) so that a replayed or late
-    poll replaces its own rows; the current state per id is derived from it.
-    Replaying the same polls leaves the table unchanged.
-    """
-    firsts = listing.first_occurrence(elements).select(*STATE_SCHEMA.fieldNames())
-    kept = tables.read_latest(spark, f"{table}/poll_rows", STATE_SCHEMA)
-    merged = materialize(merge_poll_rows(kept, firsts))
-    tables.write_version(merged, f"{table}/poll_rows")
-    return state_from_poll_rows(tables.read_latest(spark, f"{table}/poll_rows", STATE_SCHEMA))
+def read_movie_state(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of every listed id, as the last merge left it."""
+    return tables.read_latest(spark, f"{table}/movies", MOVIE_STATE_SCHEMA)
 
 
 def latest_movie_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

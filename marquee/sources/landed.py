@@ -22,6 +22,11 @@ PAGE_KEY = ["poll_id", "page"]
 CREDIT_KEY = ["poll_id", "movie_id", "occ"]
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON object name a key twice, the last value counting, as most JSON readers do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of ``data_dir`` by name."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -35,6 +40,7 @@ class Catalog:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
+        accept_repeated_keys(self.spark)
         return read_table(self.spark, self.data_dir, name)
 
     @property
