@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import person_name, release_day
+from marquee.session import materialize
 
 
 def normal_title_text(title: str | None) -> str | None:
@@ -51,8 +52,38 @@ def title_variant_groups(movies: DataFrame) -> DataFrame:
 
 
 def _title_key(title) -> F.Column:
-    # Letters and digits only, so punctuation and spacing do not split a block.
-    return F.regexp_replace(title, r"[^\p{L}\p{N}]", "")
+    # Letters and digits only, so punctuation and spacing do not split a block;
+    # a title without any is its own key.
+    key = F.regexp_replace(title, r"[^\p{L}\p{N}]", "")
+    return F.when(key != "", key).otherwise(title)
+
+
+def _piece(text: F.Column, length: F.Column, part: F.Column, parts: int, at: F.Column | None = None) -> F.Column:
+    """Piece ``part`` of a text of ``length`` cut into ``parts``, read from ``text`` at offset ``at``."""
+    begin = F.floor(part * length / parts).cast("int")
+    size = F.floor((part + 1) * length / parts).cast("int") - begin
+    return F.struct(
+        length.alias("length"), part.alias("part"), F.substr(text, (begin if at is None else begin + at) + 1, size).alias("piece")
+    )
+
+
+def _own_pieces(text: F.Column, edits: int) -> F.Column:
+    parts = F.sequence(F.lit(0), F.lit(edits))
+    return F.transform(parts, lambda part: _piece(text, F.char_length(text), part, edits + 1))
+
+
+def _possible_pieces(text: F.Column, edits: int) -> F.Column:
+    """Pieces that a title within ``edits`` edits of ``text`` may have: one of its own is always among them.
+
+    That many edits leave one of ``edits + 1`` pieces whole and move it by at most ``edits`` places.
+    """
+    size = F.char_length(text)
+    shifts = F.sequence(F.lit(-edits), F.lit(edits))
+    lengths = F.sequence(F.greatest(size - edits, F.lit(1)), size + edits)
+    return F.array_distinct(F.flatten(F.transform(lengths, lambda length: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.lit(edits)),
+        lambda part: F.transform(shifts, lambda at: _piece(text, length, part, edits + 1, at)),
+    )))))
 
 
 def fuzzy_duplicate_movies(movies: DataFrame, cast: DataFrame, crew: DataFrame,
@@ -62,7 +93,8 @@ def fuzzy_duplicate_movies(movies: DataFrame, cast: DataFrame, crew: DataFrame,
     Two blocking passes keep the pairing local: dated movies whose titles have
     the same letters-and-digits key and release years at most
     ``max_year_gap`` apart, and movies released on the same day whose normalised titles are
-    within ``max_distance`` edits.  Each pair reports the evidence and how many
+    within ``max_distance`` edits; of a day's movies only those that share a
+    piece of their titles are compared, which misses none.  Each pair reports the evidence and how many
     credited people the two share, which separates a re-listing from two
     films that merely share a name.
 
@@ -80,19 +112,24 @@ def fuzzy_duplicate_movies(movies: DataFrame, cast: DataFrame, crew: DataFrame,
     b = base.select(*[F.col(c).alias(f"{c}_b") for c in base.columns])
     # Blocks are (title key, release year): each movie meets the same key in
     # its own and the two neighbouring years, never a whole title's history.
-    near_years = a.filter(F.col("year_a").isNotNull() & (F.col("key_a") != "")).withColumn(
+    near_years = a.filter(F.col("year_a").isNotNull()).withColumn(
         "year_join", F.explode(F.sequence(F.col("year_a") - max_year_gap, F.col("year_a") + max_year_gap))
     )
     same_key = near_years.join(
         b, (F.col("key_a") == F.col("key_b")) & (F.col("year_join") == F.col("year_b")) & (F.col("id_a") < F.col("id_b"))
     ).drop("year_join").withColumn("reason", F.lit("same_title_key"))
-    same_day = a.join(b, (F.col("day_a") == F.col("day_b")) & (F.col("id_a") < F.col("id_b"))).filter(
+    a_pieces = a.withColumn("piece_a", F.explode(_own_pieces(F.col("norm_a"), max_distance)))
+    b_pieces = b.withColumn("piece_b", F.explode(_possible_pieces(F.col("norm_b"), max_distance)))
+    same_day = a_pieces.join(
+        b_pieces,
+        (F.col("day_a") == F.col("day_b")) & (F.col("piece_a") == F.col("piece_b")) & (F.col("id_a") < F.col("id_b")),
+    ).filter(
         (F.col("key_a") != F.col("key_b")) & (F.levenshtein("norm_a", "norm_b") <= max_distance)
-    ).withColumn("reason", F.lit("same_day_close_title"))
-    pairs = same_key.unionByName(same_day).select(
+    ).drop("piece_a", "piece_b").distinct().withColumn("reason", F.lit("same_day_close_title"))
+    pairs = materialize(same_key.unionByName(same_day).select(
         "id_a", "id_b", "title_a", "title_b", "release_date_a", "release_date_b",
         F.levenshtein("norm_a", "norm_b").alias("title_distance"), "reason",
-    )
+    ))
 
     people = cast.select("movie_id", "name").unionByName(crew.select("movie_id", "name")).select(
         "movie_id", person_name(F.col("name")).alias("name")
