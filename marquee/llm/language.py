@@ -150,7 +150,8 @@ class Scorer:
 
     def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Most likely language of each text and its probability among all; ``und`` and 0 without letters."""
-        words = [stretches(text or "") for text in texts]
+        # Runs of letters may hold numerals such as fractions; those alone are no language.
+        words = [stretches(text) if text and any(map(str.isalpha, text)) else [] for text in texts]
         new = set().union(*words).difference(self._rows) if words else set()
         if len(self._rows) + len(new) > _KNOWN_WORDS:
             self._rows, self._scores = {}, self._scores[:0]

@@ -25,7 +25,7 @@ def _sentences(count, seed=1):
 
 def test_language_of_unseen_texts(spark):
     model = language.fit(spark.createDataFrame(_sentences(60) + [(None, "x"), ("en", None)], "lang string, text string"))
-    asked = _sentences(20, seed=2) + [("und", None), ("und", ""), ("und", "12 !?"), ("en", "thehouse" * 3000)]
+    asked = _sentences(20, seed=2) + [("und", None), ("und", ""), ("und", "12 !?"), ("und", "½ ²"), ("en", "thehouse" * 3000)]
     out = language.identify(spark.createDataFrame([(*a, 0.0) for a in asked], "lang string, text string, score double"), model).collect()
     assert [r["lang_pred"] for r in out] == [lang for lang, _ in asked]
     assert all(0 <= r["score"] <= 1 for r in out)
