@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import analytics, approx, credits, dedup, fuzzy, graph, history, listing, quality
+from marquee.operators import analytics, approx, credits, dedup, fuzzy, graph, history, listing, people, quality
 from marquee.operators.snapshot import PollLoad
 from marquee.session import materialize
 from marquee.sources.landed import Catalog
@@ -75,6 +75,11 @@ def credit_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.credit_field_profile(_catalog(spark, data_dir).credit_responses)
 
 
+def person_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = materialize(people.identified_members(_catalog(spark, data_dir).credit_responses))
+    return people.person_directory(members)
+
+
 # Resolving repeated ids.
 
 def enrich_with_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.operators import history, listing
+from marquee.operators import history, listing, people
+from marquee.operators.repair import RepairedLoad
 from marquee.operators.snapshot import SUMMARY_COLUMNS, PollLoad, poll_summaries
 from marquee.schemas import columns
 from marquee.session import materialize, warehouse_dir
@@ -185,6 +186,28 @@ def rebuild_all_snapshots(spark: SparkSession, data_dir: str, root: str | None =
     return publish(load, root, new_run_id("rebuild"), polls)
 
 
+def repair_failed_credits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every poll's snapshot with failed credits fetches filled from the nearest good response.
+
+    Returns each listed occurrence with the response it used and its outcome.
+    """
+    cat = Catalog(spark, data_dir)
+    root = root or dataset_root(spark, data_dir, "repaired_snapshots")
+    load = RepairedLoad(cat.listing_pages, cat.credit_responses, materialize=materialize, keep=(*PUBLISH_KEEP, "credits"))
+    publish(load, root, new_run_id("repair"), _poll_starts(cat.listing_pages))
+    return load.repaired
+
+
+def assign_person_ids(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the stored cast and crew with person ids added; returns every name's id."""
+    cat = Catalog(spark, data_dir)
+    root = root or dataset_root(spark, data_dir, "identified")
+    assigned = materialize(people.assign_person_ids(people.identified_members(cat.credit_responses), cat.cast, cat.crew))
+    tables.write_version(people.with_person_ids(cat.cast, assigned), f"{root}/cast")
+    tables.write_version(people.with_person_ids(cat.crew, assigned), f"{root}/crew")
+    return assigned
+
+
 MOVIE_TABLE_SCHEMA = columns(
     "id bigint, title string, release_date string, popularity double, vote_average double, vote_count int"
 )
