@@ -1,25 +1,23 @@
 """Find benchmark items in documents, to the size of the item.
 
-A window of a document has as many word shingles as an item.  Windows that
-share a shingle with an item, at the place where it would put the item, get a
-SimHash fingerprint.  Fingerprints are cut into one block more than the largest
-distance, so a window and an item within it agree on a block and meet there;
-then the shingles themselves are compared, with their number as weight.
-Everything is DataFrame functions.
+A window of a document has as many word shingles as an item.  A window that is
+similar enough shares a known number of shingles with the item, so it has one of
+the item's few rarest.  Those point to stretches of a document; there every
+window with enough shared shingles is compared with the item, each shingle with
+its number as weight.  No window that reaches the similarity is left out, in
+whatever order it has the item's parts.  Everything is DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Two texts at similarity 0.8 differ in about 11 of 64 bits; chance rarely adds more than 9.
-MAX_BITS = 20
-# Benchmark shingles up to this number (some 100 MB) are sent to every task.
+# Tables up to this number of rows (some 100 MB) are sent to every task.
 BROADCAST_ROWS = 3_000_000
 
 
@@ -56,73 +54,113 @@ def simhash(shingles: Column) -> Column:
     ))
 
 
-def _blocks(fingerprint: str, max_bits: int) -> Column:
-    """(block, value) of the ``max_bits + 1`` blocks of a fingerprint."""
-    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    return F.array(*[
-        F.shiftrightunsigned(F.shiftleft(fingerprint, 64 - b), 64 - b + a) for a, b in zip(edges, edges[1:])
-    ])
-
-
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity of two lists in which each shingle weighs as often as it occurs."""
     times = lambda values, one: F.size(F.filter(values, lambda v: v == one))
-    shared = F.aggregate(F.array_distinct(b), F.lit(0), lambda n, one: n + F.least(times(a, one), times(b, one)))
-    return shared / (F.size(a) + F.size(b) - shared)
+    both = F.array_intersect(a, b)
+    repeated = F.aggregate(both, F.lit(0), lambda n, one: n + F.least(times(a, one), times(b, one)))
+    shared = F.when(F.size(F.array_distinct(b)) == F.size(b), F.size(both)).otherwise(repeated)
+    return _bound(shared, lambda n: n / (F.size(a) + F.size(b) - n))
+
+
+def _least(value: Column) -> Column:
+    """The smallest whole number that reaches ``value``, rounding errors aside."""
+    return F.ceil(value - 1e-9).cast("int")
 
 
 def _sent_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         item_col: str = "item_id", item_text_col: str = "text", similarity: float = SIMILARITY,
-                         max_bits: int = MAX_BITS) -> DataFrame:
-    """(id, item_id, start, n_shingles, bits, similarity): each document's closest window for each item it holds.
+def _rarest_shingles(items: DataFrame, similarity: float) -> DataFrame:
+    """(shingle, item_key, n): so many of each item's shingles that every similar window has one of them."""
+    each = items.select("item_key", "n", F.explode("item_shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")), "shingle")
+    place = F.row_number().over(Window.partitionBy("item_key").orderBy("times", "shingle"))
+    return (
+        counted.withColumn("place", place).filter(F.col("place") <= F.col("n") - _least(F.col("n") * similarity) + 1)
+        .select("shingle", "item_key", "n").distinct()
+    )
 
-    ``start`` is the window's first word.  Windows reach ``similarity`` or
-    more and differ from the item in at most ``max_bits`` fingerprint bits.
-    Null and short texts, and items under five words, match nothing.  Rows of
-    equal id count as one document; documents without id are reported under a
-    null id.  Other columns are not read.
+
+def _closest_window(similarity: float) -> Column:
+    """(similarity, in_place, -start, window) of the closest window that starts in the first ``n`` places of ``stretch``.
+
+    Of equally similar windows the one with most shingles at the item's own places wins.  Null if none is similar.
     """
+    n, size, item = F.col("n"), F.col("size"), F.col("item_shingles")
+    needed = _least((n + F.least(n, size)) * (similarity / (1 + similarity)))
+    last = F.least(n - 1, F.greatest(F.lit(0), size - n) - F.col("first"))
+
+    def enough(held: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), last), lambda at: F.size(F.filter(F.slice(held, at + 1, n), lambda one: one)) >= needed)
+
+    def in_place(window: Column) -> Column:
+        return F.size(F.filter(F.zip_with(window, item, lambda a, b: a == b), lambda same: same))
+
+    def compared(at: Column) -> Column:
+        return _bound(F.slice("stretch", at + 1, n), lambda window: F.struct(
+            weighted_similarity(window, item).alias("similarity"), in_place(window).alias("in_place"),
+            (-(F.col("first") + at)).alias("back"), window.alias("window"),
+        ))
+
+    starts = _bound(F.transform("stretch", lambda one: F.array_contains(item, one)), enough)
+    return F.array_max(F.filter(F.transform(starts, compared), lambda found: found["similarity"] >= similarity))
+
+
+def _items_in_texts(texts: DataFrame, benchmark: DataFrame, similarity: float) -> DataFrame:
+    """(text_key, item_id, start, n_shingles, bits, similarity) for ``texts`` of (text_key, text)."""
     items = materialize(
-        with_shingles(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")))
-        .filter(F.size("shingles") > 0).withColumnRenamed("shingles", "item_shingles")
-        .withColumn("n", F.size("item_shingles")).withColumn("item_print", simhash(F.col("item_shingles")))
+        with_shingles(benchmark).filter(F.size("shingles") > 0).withColumnRenamed("shingles", "item_shingles")
+        .withColumn("n", F.size("item_shingles")).withColumn("item_key", F.xxhash64("item_shingles"))
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    distinct_items = items.select("item_key", "item_shingles", "n").dropDuplicates(["item_key"])
 
-    # Where an item would start if the shared shingle is the item's own.
-    places = materialize(items.select("n", F.posexplode_outer("item_shingles").alias("offset", "shingle")).distinct())
-    shingled = with_shingles(texts.drop("id"))
-    shared = shingled.select("text_key", F.size("shingles").alias("size"), F.posexplode_outer("shingles").alias("at", "shingle")).join(
-        _sent_if_small(places), "shingle"
+    # Cell c of a text holds the windows that start at c * n up to the next cell; a shared shingle is in windows of two cells at most.
+    rarest = materialize(_rarest_shingles(distinct_items, similarity))
+    shared = with_shingles(texts).select("text_key", F.size("shingles").alias("size"), F.posexplode_outer("shingles").alias("at", "shingle")).join(
+        _sent_if_small(rarest), "shingle"
     )
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("n")))
-    windows = materialize(shared.select("text_key", "n", start.alias("start")).distinct())
-
-    # Fingerprints of those windows, met with the items' by blocks.
-    near = with_shingles(texts.join(windows.select("text_key").distinct(), "text_key", "left_semi")).join(windows, "text_key")
-    cut = near.select("id", "text_key", "start", "n", F.slice("shingles", F.col("start") + 1, F.col("n")).alias("window"))
-    printed = materialize(cut.withColumn("print", simhash(F.col("window"))))
-    window_blocks = printed.select("id", "text_key", "start", "n", "print", F.posexplode(_blocks("print", max_bits)).alias("block", "value"))
-    item_blocks = items.select("item_id", "n", "item_print", F.posexplode(_blocks("item_print", max_bits)).alias("block", "value"))
-    bits = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    met = (
-        window_blocks.join(item_blocks, ["n", "block", "value"]).withColumn("bits", bits).filter(F.col("bits") <= max_bits)
-        .select("id", "text_key", "start", "n", "item_id", "bits").distinct()
+    ends = [F.greatest(F.lit(0), F.col("at") - F.col("n") + 1), F.least(F.col("at"), F.greatest(F.lit(0), F.col("size") - F.col("n")))]
+    cell = F.explode(F.array(*[F.floor(end / F.col("n")).cast("int") for end in ends]))
+    cells = materialize(shared.select("text_key", "item_key", "n", cell.alias("cell")).distinct())
+
+    # Each text once, cut into the stretches that its cells' windows cover.
+    by_text = materialize(cells.groupBy("text_key").agg(F.collect_list(F.struct("item_key", "n", "cell")).alias("cells")))
+    held = texts.join(_sent_if_small(by_text.select("text_key")), "text_key", "left_semi").dropDuplicates(["text_key"])
+    stretch = F.explode_outer(F.transform("cells", lambda c: F.struct(
+        c["item_key"].alias("item_key"), (c["cell"] * c["n"]).alias("first"),
+        F.slice("shingles", c["cell"] * c["n"] + 1, 2 * c["n"] - 1).alias("stretch"),
+    )))
+    stretches = with_shingles(held).join(by_text, "text_key").select("text_key", F.size("shingles").alias("size"), stretch.alias("cut"))
+    found = (
+        stretches.select("text_key", "size", "cut.*").join(_sent_if_small(distinct_items), "item_key")
+        .select("text_key", "item_key", _closest_window(similarity).alias("best")).filter(F.col("best").isNotNull())
+        .groupBy("text_key", "item_key").agg(F.max("best").alias("best"))
     )
-    # Exact comparison; a null id or item number must still find its own row.
-    window = printed.select(F.col("id").alias("own_id"), "text_key", "start", "n", "window").dropDuplicates(["own_id", "text_key", "start", "n"])
-    item = items.select(F.col("item_id").alias("own_item"), "n", "item_shingles")
-    checked = (
-        met.join(window, ["text_key", "start", "n"]).filter(F.col("id").eqNullSafe(F.col("own_id")))
-        .join(item, "n").filter(F.col("item_id").eqNullSafe(F.col("own_item")))
-        .withColumn("similarity", weighted_similarity(F.col("window"), F.col("item_shingles"))).filter(F.col("similarity") >= similarity)
+    bits = F.bit_count(simhash(F.col("best.window")).bitwiseXOR(simhash(F.col("item_shingles"))))
+    return found.join(items, "item_key").select(
+        "text_key", "item_id", (-F.col("best.back")).alias("start"), F.col("n").alias("n_shingles"), bits.alias("bits"), "best.similarity"
     )
-    best = F.max_by(F.struct("start", F.col("n").alias("n_shingles"), "bits", "similarity"), F.struct("similarity", -F.col("start")))
-    return checked.groupBy("id", "item_id").agg(best.alias("best")).select("id", "item_id", "best.*")
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         item_col: str = "item_id", item_text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """(id, item_id, start, n_shingles, bits, similarity): each document's closest window for each item it holds.
+
+    ``start`` is the window's first word.  Every window that reaches
+    ``similarity`` counts; ``bits`` tells in how many of 64 bits its SimHash
+    fingerprint differs from the item's.
+    Null and short texts, and items under five words, match nothing.  Rows of
+    equal id count as one document; documents without id are reported under a
+    null id.  Other columns are not read.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
+    found = materialize(_items_in_texts(rows.select("text_key", "text"), items, similarity))
+    best = F.max_by(F.struct("start", "n_shingles", "bits", "similarity"), F.struct("similarity", -F.col("start")))
+    held = rows.select("id", "text_key").join(_sent_if_small(found), "text_key")
+    return held.groupBy("id", "item_id").agg(best.alias("best")).select("id", "item_id", "best.*")
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

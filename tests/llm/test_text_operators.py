@@ -1,5 +1,6 @@
 """Language, toxicity, pages, tokens, mixing and decontamination on small rows made up here."""
 
+import collections
 import random
 import zlib
 
@@ -138,3 +139,51 @@ def test_benchmark_items_in_documents(spark):
     assert found == {(1, 0, 2), (2, 1, 50), (7, 3, 0), (None, 4, 0)}
     assert {r["doc_id"] for r in decontaminate.without_benchmark_items(docs, benchmark).collect()} == {3, 4, 5, 6}
     assert decontaminate.find_benchmark_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_benchmark_item_with_its_halves_swapped(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    item, around = rng.sample(words, 60), [f"x{i}" for i in range(100)]
+    docs = [(1, around + item[30:] + item[:30] + around), (2, around + item[30:] + around + item[:30]), (3, item[:50])]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in docs], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_benchmark_items(docs, benchmark).collect()
+    # 52 of 56 shingles are shared; the first 46 of the item are all that document 3 has.
+    assert {(r["id"], r["item_id"], r["start"], round(r["similarity"], 6)) for r in found} == {
+        (i, item, start, round(near, 6)) for i, start, near in ((1, 100, 52 / 60), (3, 0, 46 / 56)) for item in (0, 1)
+    }
+
+
+def test_every_similar_window_is_found(spark):
+    """Against a comparison of every window with every item, on short texts of few words with many repeats."""
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(6)]
+    items = [rng.choices(words[:2 + i % 5], k=rng.randrange(5, 40)) for i in range(25)]
+    texts = []
+    for i in range(80):
+        text = rng.choices(words, k=rng.randrange(0, 40)) + list(rng.choice(items)) + rng.choices(words, k=rng.randrange(0, 40))
+        for _ in range(i % 3):
+            text[rng.randrange(len(text))] = rng.choice(words)
+        texts.append(text)
+
+    def shingles(text):
+        return [tuple(text[i : i + 5]) for i in range(len(text) - 4)]
+
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            all_of_text, wanted = shingles(text), collections.Counter(shingles(item))
+            n = wanted.total()
+            for start in range(max(0, len(all_of_text) - n) + 1):
+                held = all_of_text[start : start + n]
+                window = collections.Counter(held)
+                near = (window & wanted).total() / (window | wanted).total()
+                if near >= 0.8:
+                    in_place = sum(a == b for a, b in zip(held, shingles(item)))
+                    expected[d, i] = max(expected.get((d, i), (0,)), (near, in_place, -start))
+    docs = spark.createDataFrame([(d, " ".join(text)) for d, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_benchmark_items(docs, benchmark).collect()
+    assert len(expected) > 60
+    assert {(r["id"], r["item_id"]): (r["similarity"], -r["start"]) for r in found} == {pair: (near, back) for pair, (near, _, back) in expected.items()}
