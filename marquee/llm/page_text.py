@@ -1,13 +1,16 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Menus, adverts and the like go by their element's name or class.  What remains
-is hashed subtree by subtree; Spark counts on how many pages of a host each
-subtree occurs, and those that recur are deleted as part of the site's template.
+Elements made for menus and the like go at once, and so do those whose whole
+class or id says advert, sidebar or similar, unless they hold the page's main
+text.  What remains is hashed subtree by subtree; Spark counts on how many pages
+of a host each subtree occurs, and those that recur are deleted as part of the
+site's template.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,7 +34,15 @@ _DROPPED = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas "
     "audio video dialog menu".split()
 )
-_DROPPED_NAMES = frozenset(
+# A class, id or role that is one of these marks an element beside the main text, also where its text never recurs.
+_ASIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comments disqus navbar navigation newsletter sidebar sponsored "
+    "toolbar".split()
+)
+# Where an article stands elsewhere, an element so named needs this many characters to be the page's main text.
+MAIN_CHARS = 200
+# Parts of names that make a text block inside an article count as template if it recurs.
+_TELLING_PARTS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
     "header masthead menu modal nav navbar navigation newsletter notice notices popup promo related respond share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
@@ -49,9 +60,13 @@ class PageParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, tuple[int, ...], bool]] = []
-        self.hashes: list[int | None] = []
-        self._open: list[tuple[str, int, list[str]]] = []  # tag, element number, content for its hash
+        self.blocks: list[tuple[str, tuple[int, ...], bool]] = []  # text, element numbers of its holders, whether in an article
+        self.hashes: dict[int, int] = {}
+        self._elements: list[tuple[str, list[str | int]]] = []  # tag, text and element numbers for its hash
+        self._counted: set[int] = set()  # elements that can be template
+        self._aside: set[int] = set()  # elements named as standing beside the main text
+        self._telling: set[int] = set()
+        self._open: list[tuple[str, int]] = []
         self._text: list[str] = []
         self._dropped = 0  # depth of the outermost dropped element, 0 if none
         self._articles = 0
@@ -63,36 +78,47 @@ class PageParser(HTMLParser):
                 self._close(outer)  # its end tag was left out
         if self._dropped:
             if tag not in _VOID:
-                self._open.append((tag, len(self.hashes), []))
-                self.hashes.append(None)
-                self._articles += tag in ("article", "main")
+                self._start(tag)
             return
         if tag in _VOID:
             self._text.append(" ") if tag == "br" else None
             if tag == "hr":
                 self._end_block()
             return
-        if tag not in _INLINE:
+        aside, telling = self._named(tag, attrs)
+        if tag not in _INLINE or aside:
             self._end_block()
             if tag in _CLOSES_PARAGRAPH:
                 self._close("p", stop=("article", "main", "div", "td", "li", "section", "blockquote"))
             elif tag in ("li", "dt", "dd", "tr", "td", "th"):
                 self._close(tag, stop=("ul", "ol", "dl", "table"))
-        self._open.append((tag, len(self.hashes), []))
-        self.hashes.append(None)
-        self._articles += tag in ("article", "main")
+        self._start(tag)
+        if aside:
+            self._aside.add(self._open[-1][1])
+        if telling:
+            self._telling.add(self._open[-1][1])
         if self._is_chrome(tag, attrs):
             self._dropped = len(self._open)
 
+    def _start(self, tag: str) -> None:
+        self._open.append((tag, len(self._elements)))
+        self._elements.append((tag, []))
+        self._articles += tag in ("article", "main")
+
     def _is_chrome(self, tag: str, attrs: list) -> bool:
         if tag in _DROPPED or tag == "header" and not self._articles:
             return True
-        if tag in ("html", "body", "main"):
-            return False
-        for name, value in attrs:
-            if name == "hidden" or name in ("class", "id", "role") and value and not _DROPPED_NAMES.isdisjoint(_NAME_PARTS.split(value.lower())):
-                return True
-        return False
+        return tag not in ("html", "body", "main") and any(name == "hidden" for name, _ in attrs)
+
+    def _named(self, tag: str, attrs: list) -> tuple[bool, bool]:
+        """Whether a whole name tells that the element stands beside the main text, and whether part of one hints at it."""
+        if tag in _WHOLE:
+            return False, False
+        names = [value.lower() for name, value in attrs if name in ("class", "id", "role") and value]
+        return (
+            any(not _ASIDE_NAMES.isdisjoint(name.split()) for name in names),
+            any(not _TELLING_PARTS.isdisjoint(_NAME_PARTS.split(name)) for name in names),
+        )
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -109,18 +135,20 @@ class PageParser(HTMLParser):
                 return
 
     def _pop(self) -> None:
-        tag, number, content = self._open.pop()
+        if self._open[-1][1] in self._aside:
+            self._end_block()
+        tag, number = self._open.pop()
         self._articles -= tag in ("article", "main")
         if self._dropped:
             if len(self._open) < self._dropped:
                 self._dropped = 0
             return
-        digest = xxhash.xxh64_intdigest(f"{tag} {' '.join(content)}")
         if self._open:
-            self._open[-1][2].append(f"<{digest:x}>")
+            self._elements[self._open[-1][1]][1].append(number)
         # Text set down in an article is content, however often a site quotes it.
-        if tag not in _INLINE and not (self._articles and tag in _TEXT_BLOCKS) and tag not in _WHOLE:
-            self.hashes[number] = digest - (1 << 63)
+        content = self._articles and tag in _TEXT_BLOCKS and number not in self._telling
+        if tag not in _INLINE and not content and tag not in _WHOLE:
+            self._counted.add(number)
 
     def handle_data(self, data: str) -> None:
         if not self._dropped:
@@ -130,24 +158,43 @@ class PageParser(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text = []
         if text:
-            self.blocks.append((text, tuple(number for _, number, _ in self._open), self._articles > 0))
+            self.blocks.append((text, tuple(number for _, number in self._open), self._articles > 0))
             if self._open:
-                self._open[-1][2].append(text)
+                self._elements[self._open[-1][1]][1].append(text)
 
     def finish(self) -> "PageParser":
         self.close()
         self._end_block()
         while self._open:
             self._pop()
+        beside = self._beside_main_text()
+        self.blocks = [block for block in self.blocks if beside.isdisjoint(block[1])]
+        digests: dict[int, int] = {}
+        for number in range(len(self._elements) - 1, -1, -1):  # an element's number is below those of all it holds
+            tag, content = self._elements[number]
+            parts = [part if isinstance(part, str) else f"<{digests[part]:x}>" for part in content if part not in beside]
+            digests[number] = xxhash.xxh64_intdigest(f"{tag} {' '.join(parts)}")
+        self.hashes = {number: digests[number] - (1 << 63) for number in self._counted}
         return self
 
+    def _beside_main_text(self) -> set[int]:
+        """The elements named so, without those that hold half of the page's text.
+
+        If an article stands elsewhere, half does not count when it is only a few words.
+        """
+        held, articles = Counter(), Counter()
+        for text, holders, in_article in self.blocks:
+            for number in {None, *self._aside.intersection(holders)}:  # None stands for the page
+                held[number] += len(text)
+                articles[number] += in_article
+        return {
+            number for number in self._aside
+            if 2 * held[number] < held[None] or held[number] < MAIN_CHARS and articles[number] < articles[None]
+        }
+
     def main_blocks(self) -> list[tuple[str, list[int]]]:
-        """Text blocks of the page's articles, or of all of it if it has none, with the hashes of their holders."""
-        inside = any(in_article for _, _, in_article in self.blocks)
-        return [
-            (text, [self.hashes[n] for n in holders if self.hashes[n] is not None])
-            for text, holders, in_article in self.blocks if in_article >= inside
-        ]
+        """The page's text blocks with the hashes of their holders."""
+        return [(text, [self.hashes[n] for n in holders if n in self.hashes]) for text, holders, _ in self.blocks]
 
 
 def parse(html: str | None) -> PageParser:

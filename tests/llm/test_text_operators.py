@@ -79,6 +79,21 @@ def test_page_text_without_site_template(spark):
     assert (out[90], out[91], out[92]) == ("", "", "unclosed")
 
 
+def test_main_text_stays_whatever_its_element_is_called(spark):
+    long = "A long story that goes on for a while. " * 8
+    forms = [
+        "<article class='post category-notices'><header class='entry-header'><h1>Title {i}</h1></header><p>Story {i}</p></article>",
+        "<div class='layout with-sidebar'><h1>Title {i}</h1><p>Story {i}</p></div>",
+        "<div class='sidebar'><h1>Title {i}</h1><p>Story {i} " + long + "</p></div><article>Teaser {i}</article>",
+        "<div><h1>Title {i}</h1><p>Story {i}</p></div><div><article>Teaser {i}</article></div>",
+        "<article><h1>Title {i}</h1><p>Story {i}<p class='site-notice'>Log in to reply</p></article><div class='ad'>Buy {i}</div>",
+    ]
+    pages = [(100 * f + i, f"https://{f}.example/{i}", form.format(i=i)) for f, form in enumerate(forms) for i in range(12)]
+    out = {r["id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    ends = ["", "", f" {long.strip()}\n\nTeaser {{i}}", "\n\nTeaser {i}", ""]
+    assert out == {100 * f + i: f"Title {i}\n\nStory {i}{end.format(i=i)}" for f, end in enumerate(ends) for i in range(12)}
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
