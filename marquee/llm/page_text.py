@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from marquee.session import materialize
 
-# A subtree on this many pages of a host, and on this share of them, is template.
+# A subtree on this many distinct pages of a host is template, however large the host.
 MIN_PAGES = 10
-MIN_SHARE = 0.05
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -222,24 +221,21 @@ def parsed_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str) ->
     )
 
 
-def template_subtrees(parsed: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def template_subtrees(parsed: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, content, template): the subtrees of a page that recur on its host.
 
     Copies of a page count once, so a page that is served under many addresses
     does not turn into template.
     """
     held = parsed.select("host", "content", F.array_distinct(F.flatten("blocks.holders")).alias("subtrees")).distinct()
-    sizes = held.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     each_subtree = held.select("host", "content", F.explode("subtrees").alias("subtree"))
-    recurring = (
-        each_subtree.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("times")).filter(F.col("times") >= min_pages)
-        .join(sizes, "host").filter(F.col("times") >= F.col("pages") * min_share).select("host", "subtree")
-    )
+    times = each_subtree.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("times"))
+    recurring = times.filter(F.col("times") >= min_pages).select("host", "subtree")
     return each_subtree.join(recurring, ["host", "subtree"]).groupBy("host", "content").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+                      min_pages: int = MIN_PAGES) -> DataFrame:
     """(id, url, text) for each row of ``pages``; text is empty where nothing is left.
 
     Blocks are in page order, two line feeds apart, with white space inside
@@ -248,7 +244,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     rows.
     """
     parsed = materialize(parsed_pages(pages, id_col, url_col, html_col), compression="zstd")
-    template = materialize(template_subtrees(parsed, min_pages, min_share))
+    template = materialize(template_subtrees(parsed, min_pages))
     known = F.coalesce("template", F.array().cast("array<long>"))
     kept = F.filter("blocks", lambda block: ~F.arrays_overlap(block["holders"], known))
     return parsed.join(template, ["host", "content"], "left").select(

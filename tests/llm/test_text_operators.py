@@ -94,6 +94,13 @@ def test_main_text_stays_whatever_its_element_is_called(spark):
     assert out == {100 * f + i: f"Title {i}\n\nStory {i}{end.format(i=i)}" for f, end in enumerate(ends) for i in range(12)}
 
 
+def test_template_does_not_depend_on_the_size_of_the_host(spark):
+    notices = {i: "<div>Rare notice</div>" for i in range(10)} | {i: "<div>Rarer notice</div>" for i in range(10, 19)}
+    pages = [(i, f"https://a.example/{i}", f"{notices.get(i, '')}<div>Story {i}</div>") for i in range(400)]
+    out = {r["id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert out == {i: f"Rarer notice\n\nStory {i}" if 10 <= i < 19 else f"Story {i}" for i in range(400)}
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
