@@ -164,6 +164,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, all columns kept."""
-    found = find_benchmark_items(docs, benchmark, id_col, text_col).select(F.col("id").alias("_found_id")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["_found_id"]), "left_anti")
+    """The rows of ``docs`` whose text holds no benchmark item, all columns kept; what else has their id changes nothing."""
+    texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    found = _items_in_texts(texts, benchmark.select("item_id", "text"), SIMILARITY)
+    leaking = materialize(found.select(F.col("text_key").alias("_leaking_text")).distinct())
+    return docs.join(_sent_if_small(leaking), F.xxhash64(docs[text_col]) == F.col("_leaking_text"), "left_anti")

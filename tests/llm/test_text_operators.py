@@ -163,6 +163,13 @@ def test_benchmark_items_in_documents(spark):
     assert decontaminate.find_benchmark_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_only_texts_with_benchmark_items_are_removed(spark):
+    item = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, f"see {item}"), (1, "clean too"), (2, None)], "doc_id long, text string")
+    left = decontaminate.without_benchmark_items(docs, spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert {tuple(row) for row in left} == {(None, "clean"), (1, "clean too"), (2, None)}
+
+
 def test_benchmark_item_with_its_halves_swapped(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(5000)]
