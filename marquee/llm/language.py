@@ -123,7 +123,7 @@ def train(word_counts: dict[str, dict[bytes, int]], pieces: list[bytes], rounds:
             used = lattice.expected_pieces(chances * scales, counts) + 0.01
             chances = used / used.sum()
         columns.append(chances * scales)
-    return LanguageModel(pieces, languages, np.stack(columns, 1))
+    return LanguageModel(pieces, languages, np.stack(columns, 1) if columns else np.empty((len(pieces), 0)))
 
 
 def _numbered(pieces: list[bytes]) -> tuple[dict[bytes, int], set[bytes]]:
@@ -149,9 +149,10 @@ class Scorer:
         self._scores = np.concatenate(parts)
 
     def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Most likely language of each text and its probability among all; ``und`` and 0 without letters."""
+        """Most likely language of each text and its probability among all; ``und`` and 0 without letters or known languages."""
         # Runs of letters may hold numerals such as fractions; those alone are no language.
-        words = [stretches(text) if text and any(map(str.isalpha, text)) else [] for text in texts]
+        known = len(self._model.languages) > 0
+        words = [stretches(text) if known and text and any(map(str.isalpha, text)) else [] for text in texts]
         new = set().union(*words).difference(self._rows) if words else set()
         if len(self._rows) + len(new) > _KNOWN_WORDS:
             self._rows, self._scores = {}, self._scores[:0]
@@ -180,7 +181,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fol
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text is not null")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        return LanguageModel(read_pieces(folder), [], np.empty((0, 0)))
+        return train({}, read_pieces(folder))
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     wanted = F.lit(False)
     for lang, n in sizes.items():

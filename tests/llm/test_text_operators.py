@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import decontaminate, language, mixing, token_files, toxicity
 from marquee.llm.page_text import extract_main_text
 
@@ -32,6 +33,14 @@ def test_language_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in out)
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "the house", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    for labelled in (docs, docs.filter("doc_id = 2").withColumn("lang", F.lit("en"))):
+        out = language.identify(docs, language.fit(labelled)).collect()
+        assert [(r["lang_pred"], r["score"]) for r in out] == [("und", 0)] * 3
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_forward_sums_all_segmentations():
     pieces = [b"a", b"b", b"ab", b"ba", b"aba"]
     chances = np.array([[0.1], [0.2], [0.3], [0.25], [0.15]])
