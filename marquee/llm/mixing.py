@@ -2,7 +2,8 @@
 
 Source weights are token shares raised to an exponent between 0 (all alike) and
 1 (as they come) and normalised.  The exponent is bisected until small sources
-repeat as often as allowed, or until the weights reach a target entropy.  Each
+repeat as often as allowed, or until the weights reach a target entropy.  Tiny
+sources repeat as often as allowed too, but do not hold the others back.  Each
 source is cut into blocks; every pass over it takes them in an order of its own,
 and the last pass stops at the block in which the source's budget runs out.
 Everything is DataFrame functions.
@@ -17,7 +18,10 @@ from pyspark.sql import Window
 from marquee.session import materialize
 
 BLOCKS = 4096
-MAX_REPEATS = 1.25
+# Text read up to four times teaches a model nearly as much as new text.
+MAX_REPEATS = 4.0
+# Sources below this part of the largest one do not decide the exponent.
+TINY = 0.01
 _GRID = 32
 _ROUNDS = 4
 
@@ -66,7 +70,8 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     A row appears once for each pass over its source that reaches its block;
     sorted by pass and order the result is the stream to train on.  The default
     budget is the smallest with which every row appears; with a smaller one the
-    heaviest sources are cut short.  A source overshoots its budget by less
+    heaviest sources are cut short.  Without ``entropy`` no source is passed over
+    more than ``max_repeats`` times as often as the largest.  A source overshoots its budget by less
     than one of its blocks.  Rows without a source form one source; rows that
     repeat a whole row share its block.  Columns of ``docs`` with the added
     names are replaced.
@@ -81,11 +86,17 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     sources = blocks.groupBy("_mix_source").agg(F.sum("words").alias("source_words"))
     total = blocks.agg(F.sum("words")).collect()[0][0] or 1
     shares = materialize(sources.withColumn("share", F.col("source_words") / F.lit(total)))
-    exponent = find_exponent(shares.select("share"), max_repeats, entropy)
-
-    norm, least_passes = shares.agg(F.sum(F.pow("share", F.lit(exponent))), F.min(F.pow("share", F.lit(exponent - 1)))).collect()[0]
-    words = budget or total * (norm or 1.0) / (least_passes or 1.0)
-    weight = F.pow("share", F.lit(exponent)) / F.lit(norm or 1.0)
+    largest = shares.agg(F.max("share")).collect()[0][0] or 1.0
+    deciding = shares if entropy is not None else shares.filter(F.col("share") >= largest * TINY)
+    exponent = find_exponent(deciding.select("share"), max_repeats, entropy)
+
+    # Passes over a source for one over the largest.
+    repeats = F.pow(F.col("share") / F.lit(largest), F.lit(exponent - 1))
+    if entropy is None:
+        repeats = F.least(repeats, F.lit(float(max_repeats)))
+    growth = shares.agg(F.sum(F.col("share") * repeats)).collect()[0][0] or 1.0
+    words = budget or total * growth
+    weight = F.col("share") * repeats / F.lit(growth)
     passes = weight * F.lit(float(words)) / F.col("source_words") + F.lit(1e-9)
     plan = shares.select("_mix_source", "source_words", weight.alias("mix_weight"), F.floor(passes).alias("whole"), (passes % 1).alias("part"))
 

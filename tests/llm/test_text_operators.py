@@ -146,6 +146,16 @@ def test_mixture_repeats_small_sources_within_the_limit(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_default_mixture_evens_out_a_skewed_corpus(spark):
+    sizes = {"big": 9500} | {f"s{i}": 1000 for i in range(19)} | {"tiny": 1}
+    rows = [(i, source, "one two three") for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    out = {r["source"]: r for r in mixed.groupBy("source").agg(F.count("*").alias("n"), F.first("mix_weight").alias("weight")).collect()}
+    assert out["big"]["n"] == 9500 and out["tiny"]["n"] == 4
+    assert out["big"]["weight"] == pytest.approx(9500 / 85504, rel=0.001)
+    assert all(out[f"s{i}"]["n"] == pytest.approx(4000, rel=0.001) for i in range(19))
+
+
 def test_entropy_target(spark):
     shares = spark.createDataFrame([(0.9,), (0.1,)], "share double")
     exponent = mixing.find_exponent(shares, entropy=0.5)
