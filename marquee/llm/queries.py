@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_repeats, decontaminate, exact_copies, language, mixing, page_text, passages, simhash, token_files, toxicity
+from marquee.llm import (
+    byte_repeats, decontaminate, exact_copies, importance, language, mixing, page_text, passages, simhash, token_files, toxicity,
+    url_filter, whitening,
+)
 from marquee.sources.landed import read_table
 
 
@@ -85,3 +88,34 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
 
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents most like the benchmark's texts, drawn by weight: doc_id, n_features, weight, score, rank."""
+    rows = importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return rows.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding by whitened component: vec_id, component, n, deviation, whitened, explained, identity_error.
+
+    ``deviation`` is null where it is beyond a long.
+    """
+    rows, fitted, error = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    parts = rows.select("id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    return parts.select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+# Sites whose pages are judged by hand.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is wanted: page_id, host, path, rule, verdict, score."""
+    model = url_filter.fit(url_filter.read_labelled_urls(spark))
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+    return judged.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "score")
