@@ -1,9 +1,10 @@
 """Mix sources of very different size towards even weights, within a token budget.
 
 Source weights are token shares raised to an exponent between 0 (all alike) and
-1 (as they come) and normalised.  The exponent is bisected until small sources
-repeat as often as allowed, or until the weights reach a target entropy.  Tiny
-sources repeat as often as allowed too, but do not hold the others back.  Each
+1 (as they come) and normalised.  The exponent is bisected until the corpus is
+read as often as allowed on average, or until the weights reach a target
+entropy; a source that would repeat more often than allowed by itself stops at
+the limit.  An average moves little with any one document, and so do the weights.  Each
 source is cut into blocks; every pass over it takes them in an order of its own,
 and the last pass stops at the block in which the source's budget runs out.
 Everything is DataFrame functions.
@@ -20,8 +21,6 @@ from marquee.session import materialize
 BLOCKS = 4096
 # Text read up to four times teaches a model nearly as much as new text.
 MAX_REPEATS = 4.0
-# Sources below this part of the largest one do not decide the exponent.
-TINY = 0.01
 _GRID = 32
 _ROUNDS = 4
 
@@ -32,13 +31,12 @@ def word_count(text: Column) -> Column:
 
 
 def _figures(shares: DataFrame, exponents: list[float]) -> list:
-    """Entropy of the weights, and the most passes over a source for one over another, at each exponent."""
+    """Entropy of the weights, and passes over an average word for one over the largest source, at each exponent."""
     power = F.pow("share", "exponent")
-    passes = F.pow("share", F.col("exponent") - 1)
     return (
         shares.withColumn("exponent", F.explode(F.array(*map(F.lit, exponents)))).groupBy("exponent").agg(
             (F.log(F.sum(power)) - F.sum(power * F.col("exponent") * F.log("share")) / F.sum(power)).alias("entropy"),
-            (F.max(passes) / F.min(passes)).alias("repeats"),
+            (F.sum(power) * F.pow(F.max("share"), 1 - F.col("exponent"))).alias("repeats"),
         ).orderBy("exponent").collect()
     )
 
@@ -47,8 +45,8 @@ def find_exponent(shares: DataFrame, max_repeats: float = MAX_REPEATS, entropy:
     """The exponent, to a millionth, at which the limit holds just so.
 
     With ``entropy`` (in nats) the largest exponent that reaches it, else the
-    smallest at which no source is passed over more than ``max_repeats`` times
-    as often as another.  Where no exponent does, the nearest end of 0 to 1.
+    smallest at which an average word is read at most ``max_repeats`` times as
+    often as one of the largest source.  Where no exponent does, the nearest end of 0 to 1.
     """
     low, high = 0.0, 1.0
     for _ in range(_ROUNDS):
@@ -87,8 +85,7 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     total = blocks.agg(F.sum("words")).collect()[0][0] or 1
     shares = materialize(sources.withColumn("share", F.col("source_words") / F.lit(total)))
     largest = shares.agg(F.max("share")).collect()[0][0] or 1.0
-    deciding = shares if entropy is not None else shares.filter(F.col("share") >= largest * TINY)
-    exponent = find_exponent(deciding.select("share"), max_repeats, entropy)
+    exponent = find_exponent(shares.select("share"), max_repeats, entropy)
 
     # Passes over a source for one over the largest.
     repeats = F.pow(F.col("share") / F.lit(largest), F.lit(exponent - 1))
@@ -116,7 +113,7 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     return (
         marked.join(plan, "_mix_source").withColumn("mix_pass", F.explode(numbers))
         .withColumn("mix_order", _order(F.col("mix_pass")))
-        .select(*[c for c in marked.columns if not c.startswith("_mix_") and c != "mix_words"], *added)
+        .select(*[c for c in docs.columns if c not in added], *added)
     )
 
 

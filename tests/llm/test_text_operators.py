@@ -120,7 +120,6 @@ def test_token_files_round_trip(spark):
     files = token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder, length=64, files=5)
     out = {r["doc_id"]: (r["start"], r["n_tokens"], r["ids_crc32"]) for r in token_files.read_token_files(files, folder).collect()}
     tokenizer = Tokenizer.from_file(token_files.tokenizer_path())
-    tokenizer.encode_special_tokens = True
     start, expected, first = 0, {}, None
     for i, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -131,6 +130,21 @@ def test_token_files_round_trip(spark):
     file = files.orderBy("shard").first()["file"]
     ids, real = token_files.read_sequence(file, 1)
     assert real.all() and ids.tolist() == first[64:128].tolist()
+    nothing = token_files.token_folder(spark)
+    assert token_files.read_token_files(token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), nothing), nothing).count() == 0
+
+
+def test_mixture_moves_little_with_one_document(spark):
+    def words(small):
+        rows = [(i, "big" if i < 2000 else "middle" if i < 2600 else "small", "word") for i in range(2600 + small)]
+        mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+        return {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+
+    before = words(23)
+    for small in (21, 20, 19, 17):  # about a hundredth of the largest source
+        after = words(small)
+        assert all(abs(after[s] - before[s]) <= 0.02 * before[s] + 12 for s in before)
+        before = after
 
 
 def test_mixture_repeats_small_sources_within_the_limit(spark):
