@@ -45,18 +45,18 @@ def _with_default(col: str, default) -> Column:
 class PollLoad:
     """All frames of loading every poll found in the two landed tables.
 
-    ``materialize`` is applied to the frames later steps read several times
-    (typed listing elements, signed occurrences, load candidates and stored
-    movies); jobs pass :func:`marquee.session.materialize` so each frame
-    named in ``keep`` is computed once.  Jobs that write every table keep all
-    four; a single query keeps the first two.
+    ``materialize`` is applied to the frames later steps read several times;
+    jobs pass :func:`marquee.session.materialize` so each frame named in
+    ``keep`` is computed once.  Credit lists are in one of them only, the
+    signed occurrences: everything after it is narrow, and the stored credits
+    fetch their lists there when they are written.
     """
 
     listing_pages: DataFrame
     credit_responses: DataFrame
     chunk: int = dedup.DEFAULT_CHUNK
     materialize: Callable[[DataFrame], DataFrame] | None = None
-    keep: tuple[str, ...] = ("elements", "signed")
+    keep: tuple[str, ...] = ("elements", "signed", "labelled")
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.materialize(df) if self.materialize and name in self.keep else df
@@ -79,12 +79,18 @@ class PollLoad:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Listed occurrences with an id, signatures, outcome and the base's (page, pos)."""
-        return dedup.label_outcomes(self.signed, self.chunk)
+        """Listed occurrences with an id, their outcome, list sizes and the base's (page, pos)."""
+        compared = dedup.label_outcomes(self.signed.drop("cast_members", "crew_members"), self.chunk)
+        return self._keep(compared.drop("cast_sig", "crew_sig"), "labelled")
 
     @cached_property
     def signed(self) -> DataFrame:
-        return self._keep(dedup.with_signatures(self.enriched), "signed")
+        """Listed occurrences with their credit lists, signatures and the rows a load stores of each list."""
+        rows = {
+            f"{kind}_rows": F.when(F.col("fetch_ok") & ~F.col(f"{kind}_refused"), F.size(f"{kind}_members")).otherwise(0)
+            for kind in ("cast", "crew")
+        }
+        return self._keep(dedup.with_signatures(self.enriched).withColumns(rows), "signed")
 
     @cached_property
     def id_less(self) -> DataFrame:
@@ -106,7 +112,7 @@ class PollLoad:
             "poll_id", "page", "pos", "occ", "title", "release_date", "popularity",
             "vote_average", "vote_count", "absent", "popularity_type",
             "vote_average_type", "vote_count_type", "release_date_length",
-            "fetch_ok", "cast_members", "crew_members", "cast_refused", "crew_refused",
+            "fetch_ok", "cast_rows", "crew_rows", "cast_refused", "crew_refused",
         ]
         listed = self.labelled.filter(F.col("outcome") != "duplicate")
         bases = listed.filter(F.col("outcome") == "base").select(
@@ -121,8 +127,8 @@ class PollLoad:
         )
         no_credits = {
             "fetch_ok": F.lit(False),
-            "cast_members": F.array().cast(self.credits.schema["cast"].dataType),
-            "crew_members": F.array().cast(self.credits.schema["crew"].dataType),
+            "cast_rows": F.lit(0),
+            "crew_rows": F.lit(0),
             "cast_refused": F.lit(False),
             "crew_refused": F.lit(False),
         }
@@ -155,8 +161,8 @@ class PollLoad:
         )
 
     @cached_property
-    def sized(self) -> DataFrame:
-        """Stored movies with their credit lists and list sizes."""
+    def stored(self) -> DataFrame:
+        """Stored movies with the number of cast and crew rows of each."""
         kept = self.candidates.filter(F.col("reason").isNull())
         is_base = F.col("kind") == "base"
         movies = kept.select(
@@ -167,74 +173,60 @@ class PollLoad:
             F.when(is_base, _with_default("popularity", 0.0)).otherwise(F.col("popularity")).alias("popularity"),
             F.when(is_base, _with_default("vote_average", 0.0)).otherwise(F.col("vote_average")).alias("vote_average"),
             F.when(is_base, _with_default("vote_count", 0)).otherwise(F.col("vote_count")).cast("int").alias("vote_count"),
-            "cast_members", "crew_members", "cast_refused", "crew_refused", "fetch_ok",
-        )
-        sizes = movies.withColumn(
-            "cast_rows", F.when(F.col("fetch_ok") & ~F.col("cast_refused"), F.size("cast_members")).otherwise(0)
-        ).withColumn(
-            "crew_rows", F.when(F.col("fetch_ok") & ~F.col("crew_refused"), F.size("crew_members")).otherwise(0)
+            "cast_rows", "crew_rows", "cast_refused", "crew_refused", "fetch_ok",
         )
-        return sizes
+        return self._keep(movies, "stored")
 
     @cached_property
-    def stored(self) -> DataFrame:
-        """Stored movies with their credit lists, list sizes and key offsets."""
+    def key_offsets(self) -> DataFrame:
+        """(poll_id, listed_id, occ, id) of each stored movie and its credit rows' key offsets."""
         # Offsets are running sums in the order (base_page, base_pos, occ) of
-        # each poll, computed on narrow rows over cells of one base's next
-        # `chunk` arrivals and blocks of PAGE_BLOCK pages, so no poll is sorted
-        # in one task and no credit list is.
-        sized = self._keep(self.sized, "stored")
+        # each poll, computed over cells of one base's next `chunk` arrivals
+        # and blocks of PAGE_BLOCK pages, so no poll is sorted in one task.
         offsets = sums_before(
-            sized.select("poll_id", "id", "base_page", "base_pos", "occ", "cast_rows", "crew_rows"),
+            self.stored.select("poll_id", "listed_id", "id", "base_page", "base_pos", "occ", "cast_rows", "crew_rows"),
             ["cast_rows", "crew_rows"], ["poll_id"],
             block=F.floor(F.col("base_page") / PAGE_BLOCK),
             cell=[F.col("base_page"), F.col("base_pos"), F.floor(F.col("occ") / self.chunk)],
             row_order=["occ"], suffix="_offset",
-        ).select("poll_id", "id", F.col("cast_rows_offset").alias("cast_offset"), F.col("crew_rows_offset").alias("crew_offset"))
-        return self._keep(sized.join(offsets, ["poll_id", "id"]), "stored")
+        )
+        return self._keep(offsets.drop("base_page", "base_pos"), "offsets")
 
-    @property
-    def _movies(self) -> DataFrame:
-        """Stored movies for outputs that need no key offsets: the computed
-        ``stored`` frame when it is materialized, else the cheaper ``sized``."""
-        return self.stored if self.materialize and "stored" in self.keep else self.sized
+    def _credit_rows(self, kind: str) -> DataFrame:
+        """One row per stored member ``m`` of each list, with its movie and key."""
+        movies = self.key_offsets.filter(F.col(f"{kind}_rows") > 0).select(
+            "poll_id", F.col("listed_id"), "occ", F.col("id").alias("movie_id"), F.col(f"{kind}_rows_offset").alias("offset")
+        )
+        lists = self.signed.filter(F.col(f"{kind}_rows") > 0).select("poll_id", F.col("id").alias("listed_id"), "occ", f"{kind}_members")
+        members = movies.join(lists, ["poll_id", "listed_id", "occ"]).select(
+            "poll_id", "movie_id", "offset", F.posexplode(f"{kind}_members").alias("idx", "m")
+        )
+        return members.withColumn("id", (F.col("offset") + F.col("idx") + 1).cast("bigint"))
 
     @cached_property
     def snapshot_movies(self) -> DataFrame:
-        return self._movies.select("poll_id", *MOVIE_COLUMNS)
+        return self.stored.select("poll_id", *MOVIE_COLUMNS)
 
     @cached_property
     def snapshot_cast(self) -> DataFrame:
-        rows = self.stored.filter(F.col("cast_rows") > 0).select(
-            "poll_id", F.col("id").alias("movie_id"), "cast_offset",
-            F.posexplode("cast_members").alias("idx", "m"),
-        )
         v = cr.stored_cast_values(F.col("m"))
-        return rows.select(
-            "poll_id",
-            (F.col("cast_offset") + F.col("idx") + 1).cast("bigint").alias("id"),
-            "movie_id",
+        return self._credit_rows("cast").select(
+            "poll_id", "id", "movie_id",
             v["cast_id"].alias("cast_id"), v["name"].alias("name"),
             v["character"].alias("character"), v["order"].alias("order"),
         )
 
     @cached_property
     def snapshot_crew(self) -> DataFrame:
-        rows = self.stored.filter(F.col("crew_rows") > 0).select(
-            "poll_id", F.col("id").alias("movie_id"), "crew_offset",
-            F.posexplode("crew_members").alias("idx", "m"),
-        )
         v = cr.stored_crew_values(F.col("m"))
-        return rows.select(
-            "poll_id",
-            (F.col("crew_offset") + F.col("idx") + 1).cast("bigint").alias("id"),
-            "movie_id",
+        return self._credit_rows("crew").select(
+            "poll_id", "id", "movie_id",
             v["department"].alias("department"), v["job"].alias("job"), v["name"].alias("name"),
         )
 
     @cached_property
     def load_counts(self) -> DataFrame:
-        return self._movies.select(
+        return self.stored.select(
             "poll_id", F.col("id").alias("movie_id"), "kind",
             F.col("cast_rows").cast("bigint").alias("cast_rows"),
             F.col("crew_rows").cast("bigint").alias("crew_rows"),
@@ -245,7 +237,7 @@ class PollLoad:
     @cached_property
     def list_rejects(self) -> DataFrame:
         """Refused credit lists of occurrences that are stored."""
-        stored = self._movies.filter(F.col("fetch_ok") & (F.col("cast_refused") | F.col("crew_refused")))
+        stored = self.stored.filter(F.col("fetch_ok") & (F.col("cast_refused") | F.col("crew_refused")))
         cast = stored.filter("cast_refused").select(
             "poll_id", F.lit("cast_list").alias("kind"), F.col("listed_id").alias("movie_id"), "occ"
         )

@@ -52,7 +52,7 @@ RUNS_SCHEMA = columns(
     "run_id string, polled_at timestamp, published_at timestamp"
 )
 # Publishing reads the candidates and stored movies once per written table.
-PUBLISH_KEEP = ("elements", "signed", "candidates", "stored")
+PUBLISH_KEEP = ("elements", "signed", "labelled", "candidates", "stored", "offsets")
 
 SNAPSHOT_TABLES = {
     "movies": MOVIES_SCHEMA,

@@ -84,7 +84,7 @@ def test_ids_match_windows(spark, data_root, sample):
 def test_key_offsets_match_windows(spark, data_root, sample):
     load = jobs.poll_load(spark, f"{data_root}/{sample}")
     order = Window.partitionBy("poll_id").orderBy("base_page", "base_pos", "occ").rowsBetween(Window.unboundedPreceding, -1)
-    expected = load.sized.select(
-        "poll_id", "id", *[F.coalesce(F.sum(f"{c}_rows").over(order), F.lit(0)).alias(f"{c}_offset") for c in ("cast", "crew")]
+    expected = load.stored.select(
+        "poll_id", "id", *[F.coalesce(F.sum(f"{c}_rows").over(order), F.lit(0)).alias(f"{c}_rows_offset") for c in ("cast", "crew")]
     )
-    assert_same(rows_of(load.stored.select(*expected.columns)), rows_of(expected), sample)
+    assert_same(rows_of(load.key_offsets.select(*expected.columns)), rows_of(expected), sample)
