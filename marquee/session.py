@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +69,7 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     is computed exactly once, later plans read only the columns they use, and
     a lost executor costs a re-read instead of a recomputation from the
     landed files.  The folder is removed when the session's JVM ends, or
-    earlier by :func:`discard`.
+    earlier by :func:`discard` or at the end of :func:`temporary_frames`.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "stage")
@@ -76,9 +79,25 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     fs.deleteOnExit(folder)
     stored = spark.read.schema(df.schema).parquet(path)
     stored._scratch_path = path
+    if getattr(_open, "frames", None) is not None:
+        _open.frames.append(stored)
     return stored
 
 
+_open = threading.local()
+
+
+@contextmanager
+def temporary_frames() -> Iterator[None]:
+    """Remove what this thread materializes inside the block at its end, so that a stream's batches leave nothing behind."""
+    outer, _open.frames = getattr(_open, "frames", None), []
+    try:
+        yield
+    finally:
+        frames, _open.frames = _open.frames, outer
+        discard(*frames)
+
+
 def discard(*frames: DataFrame) -> None:
     """Remove the folders of frames that :func:`materialize` returned and nothing reads any more."""
     for df in frames:
