@@ -87,12 +87,19 @@ def _element_id(e):
     return json_int(json_field(e, "id"), "bigint")
 
 
-def listing_elements(pages: DataFrame) -> DataFrame:
+def _genres(e):
+    """The distinct integers of an element's genre_ids."""
+    sent = F.try_variant_get(json_field(e, "genre_ids"), "$", "array<variant>")
+    return F.array_distinct(F.array_compact(F.transform(F.coalesce(sent, F.array().cast("array<variant>")), lambda g: json_int(g, "bigint"))))
+
+
+def listing_elements(pages: DataFrame, genres: bool = False) -> DataFrame:
     """One row per element of a good page, typed as sent, with occurrence ranks.
 
     Besides the flatten_listing columns this keeps, for the loader, polled_at
     and the JSON types of the three metrics (``*_type``) and whether the
-    release date is a string longer than the stored width allows.
+    release date is a string longer than the stored width allows.  With
+    ``genres`` there is also the array of its genre ids.
     """
     good = classify_pages(pages).filter(F.col("outcome") == "ok")
     with_ids = good.select(
@@ -115,6 +122,7 @@ def listing_elements(pages: DataFrame) -> DataFrame:
             )
         ).alias("rank_in_page"),
         *[json_field(F.col("e"), k).alias(f"{k}_v") for k in LISTING_KEYS],
+        *([_genres(F.col("e")).alias("genres")] if genres else []),
     )
     v = {k: F.col(f"{k}_v") for k in LISTING_KEYS}
     typed = fields.select(
@@ -129,6 +137,7 @@ def listing_elements(pages: DataFrame) -> DataFrame:
         json_type(v["popularity"]).alias("popularity_type"),
         json_type(v["vote_average"]).alias("vote_average_type"),
         json_type(v["vote_count"]).alias("vote_count_type"),
+        *(["genres"] if genres else []),
     ).withColumn("release_date_length", F.length("release_date"))
     return _add_occurrence_ranks(typed)
 

@@ -16,10 +16,11 @@ from marquee.operators.fuzzy import normal_title
 from marquee.session import spread
 
 
-def identified_members(responses: DataFrame) -> DataFrame:
+def identified_members(responses: DataFrame, jobs: bool = False) -> DataFrame:
     """Distinct (person_id, name, movie_id, list) of members whose id is an integer, names as sent.
 
-    ``list`` is 'cast' or 'crew'; a name that is not text is NULL.  Each
+    ``list`` is 'cast' or 'crew'; a name that is not text is NULL.  With
+    ``jobs`` there is also the ``job`` of crew members, NULL for cast.  Each
     response drops its own repeats before anything is shuffled.
     """
 
@@ -28,11 +29,12 @@ def identified_members(responses: DataFrame) -> DataFrame:
         return F.transform(members, lambda m: F.struct(
             json_int(json_field(m, "id")).alias("person_id"), json_string(json_field(m, "name")).alias("name"),
             F.lit(key).alias("list"),
+            *([(json_string(json_field(m, "job")) if key == "crew" else F.lit(None).cast("string")).alias("job")] if jobs else []),
         ))
 
     docs = spread(responses.filter("status = 200")).select("movie_id", parse_object(F.col("body")).alias("doc"))
     members = docs.select("movie_id", F.explode(F.array_distinct(F.concat(people("cast"), people("crew")))).alias("m"))
-    return members.select("m.person_id", "m.name", "movie_id", "m.list").filter("person_id is not null").distinct()
+    return members.select("m.person_id", "m.name", "movie_id", "m.list", *(["m.job"] if jobs else [])).filter("person_id is not null").distinct()
 
 
 def person_directory(members: DataFrame) -> DataFrame:

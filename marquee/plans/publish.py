@@ -29,6 +29,7 @@ from marquee.operators.snapshot import SUMMARY_COLUMNS, PollLoad, poll_summaries
 from marquee.schemas import columns
 from marquee.session import materialize, warehouse_dir
 from marquee.sources import tables
+from marquee.sources.buckets import BucketedTables, buckets_for
 from marquee.sources.landed import Catalog
 
 MOVIES_SCHEMA = columns(
@@ -81,6 +82,9 @@ def create_tables(spark: SparkSession, root: str) -> None:
     tables.ensure_table(spark, f"{root}/runs", RUNS_SCHEMA)
 
 
+EXPIRED_SCHEMA = columns("poll_id bigint, expired_at timestamp")
+
+
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_or_empty(spark, f"{root}/runs", RUNS_SCHEMA)
 
@@ -90,8 +94,9 @@ def read_snapshot_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def published_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published run of every poll."""
-    runs = read_runs(spark, root)
+    """The newest published run of every poll whose snapshot has not expired since."""
+    expired = tables.read_or_empty(spark, f"{root}/expired", EXPIRED_SCHEMA).groupBy("poll_id").agg(F.max("expired_at").alias("expired_at"))
+    runs = read_runs(spark, root).join(expired, "poll_id", "left").filter("expired_at is null or published_at > expired_at").drop("expired_at")
     latest = runs.groupBy("poll_id").agg(F.max(F.struct("published_at", "run_id")).alias("r"))
     return latest.select("poll_id", F.col("r.run_id").alias("run_id")).join(
         runs, ["poll_id", "run_id"]
@@ -186,6 +191,37 @@ def rebuild_all_snapshots(spark: SparkSession, data_dir: str, root: str | None =
     return publish(load, root, new_run_id("rebuild"), polls)
 
 
+def expire_snapshots(spark: SparkSession, data_dir: str, keep: int = 1, root: str | None = None) -> DataFrame:
+    """Rebuild every poll's snapshot, then remove all but the newest ``keep`` that hold a movie.
+
+    Readers first stop following the removed snapshots, then their files go,
+    so the kept ones can be read throughout.  Only files that this run wrote
+    are removed: what earlier runs left, finished or not, is no longer followed
+    but stays on disk.  Returns (poll_id, polled_at, movies, kept) for every
+    landed poll; empty snapshots never displace one with movies.
+    """
+    cat = Catalog(spark, data_dir)
+    root = root or dataset_root(spark, data_dir, "snapshots")
+    run_id = new_run_id("rebuild")
+    load = PollLoad(cat.listing_pages, cat.credit_responses, materialize=materialize, keep=PUBLISH_KEEP)
+    polls = _poll_starts(cat.listing_pages)
+    summaries = publish(load, root, run_id, polls).select("poll_id", "movies").join(polls, "poll_id")
+    usable = summaries.filter("movies > 0").orderBy(F.desc("polled_at"), F.desc("poll_id")).limit(keep)
+    judged = materialize(
+        summaries.join(usable.select("poll_id", F.lit(True).alias("kept")), "poll_id", "left")
+        .select("poll_id", "polled_at", "movies", F.coalesce("kept", F.lit(False)).alias("kept"))
+    )
+    removed = judged.filter(~F.col("kept")).select("poll_id", F.current_timestamp().alias("expired_at"))
+    removed.coalesce(1).write.mode("append").parquet(f"{root}/expired")
+    for row in removed.select("poll_id").toLocalIterator():
+        for name in SNAPSHOT_TABLES:
+            folder = f"{root}/{name}/poll_id={row['poll_id']}"
+            for child in tables.list_children(spark, folder):
+                if child.startswith(f"run_id={run_id}."):
+                    tables.remove(spark, f"{folder}/{child}")
+    return judged
+
+
 def repair_failed_credits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish every poll's snapshot with failed credits fetches filled from the nearest good response.
 
@@ -214,32 +250,32 @@ MOVIE_TABLE_SCHEMA = columns(
 INSERT_LOG_SCHEMA = columns("run_id string, poll_id bigint, inserted bigint, skipped bigint")
 
 
+def movie_table(spark: SparkSession, table: str) -> BucketedTables:
+    """The stored movies at ``table`` and the ``log`` of inserts into them, which change together."""
+    return BucketedTables(spark, table, {"movies": (MOVIE_TABLE_SCHEMA, "id"), "log": (INSERT_LOG_SCHEMA, "poll_id")})
+
+
 def insert_new_movies_into(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Append the newest poll's stored movies to the movie table at ``table``.
+    """Add the newest poll's stored movies to the movie table at ``table``.
 
-    Candidates whose id already exists there are skipped and counted; the
-    counts go to ``<table>_log``.  Returns the rows inserted by this call, so a
-    rerun returns (and inserts) nothing.
+    Candidates whose id already exists there are skipped.  The new rows and
+    the counts of both become visible by one commit.  Returns the rows
+    inserted by this call, so a rerun returns (and inserts) nothing.
     """
-    cat = Catalog(spark, data_dir)
-    if tables.latest_version(spark, table) is None:  # no complete copy of the stored movies yet
-        tables.write_version(cat.movies.select(*MOVIE_TABLE_SCHEMA.fieldNames()), table)
-    current = tables.latest_version(spark, table)
+    cat, kept = Catalog(spark, data_dir), movie_table(spark, table)
+    if kept.record() is None:
+        stored = cat.movies.select(*MOVIE_TABLE_SCHEMA.fieldNames())
+        kept.commit({"movies": stored}, buckets=buckets_for(stored.count()))
     newest = history.newest_polls(cat.listing_pages, 1)
     load = PollLoad(cat.listing_pages.filter(F.col("poll_id") == newest[0]) if newest else cat.listing_pages.limit(0),
                     cat.credit_responses.filter(F.col("poll_id") == newest[0]) if newest else cat.credit_responses.limit(0),
                     materialize=materialize)
     candidates = materialize(load.snapshot_movies.drop("poll_id"))
-    existing = spark.read.schema(MOVIE_TABLE_SCHEMA).parquet(current).select("id")
+    existing = kept.read("movies", kept.buckets_of(candidates.select("id"))).select("id")
     inserted = materialize(candidates.join(existing, "id", "left_anti"))
-    run_id = new_run_id("insert")
-    counts = inserted.agg(F.count(F.lit(1)).alias("inserted")).collect()[0]["inserted"]
-    total = candidates.count()
-    inserted.write.mode("append").parquet(current)
-    log = spark.createDataFrame(
-        [(run_id, newest[0] if newest else None, counts, total - counts)], INSERT_LOG_SCHEMA
-    )
-    log.write.mode("append").parquet(f"{table}_log")
+    added, total = inserted.count(), candidates.count()
+    counts = [(new_run_id("insert"), newest[0] if newest else None, added, total - added)]
+    kept.commit({"movies": inserted, "log": spark.createDataFrame(counts, INSERT_LOG_SCHEMA)})
     return inserted
 
 
@@ -290,31 +326,33 @@ MOVIE_STATE_SCHEMA = columns(
 )
 
 
+def movie_state_tables(spark: SparkSession, table: str) -> BucketedTables:
+    """``sightings``, one row for each poll that lists a movie, and ``movies``, its current row."""
+    return BucketedTables(spark, table, {"sightings": (STATE_SCHEMA, "id"), "movies": (MOVIE_STATE_SCHEMA, "id")})
+
+
 def upsert_movie_state(spark: SparkSession, elements: DataFrame, table: str) -> DataFrame:
     """Merge the first occurrences in ``elements`` into the current state kept at ``table``.
 
-    ``<table>/poll_rows`` holds one row per (poll, id), partitioned by poll;
-    only the polls in ``elements`` are replaced.  ``<table>/movies`` is keyed
-    by id: the ids those polls list are worked out again from their poll rows,
-    all others are carried over.  Merging the same polls again, or again after
-    a failure between the two writes, gives the same table.
+    Only the buckets of the listed movies are rewritten.  There the polls in
+    ``elements`` take the place of what was known of them, and the current rows
+    are worked out again, so merging the same polls once more changes nothing.
+    A poll never loses a movie, however late its pages land.
     """
+    kept = movie_state_tables(spark, table)
     firsts = materialize(listing.first_occurrence(elements).select(*STATE_SCHEMA.fieldNames()))
-    by_poll = firsts.hint("rebalance", F.col("poll_id"))
-    by_poll.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("poll_id").parquet(
-        f"{table}/poll_rows"
-    )
-    listed = firsts.select("id").distinct()
-    poll_rows = tables.read_or_empty(spark, f"{table}/poll_rows", STATE_SCHEMA)
-    fresh = history.latest_movie_state(poll_rows.join(listed, "id", "left_semi"))
-    kept = read_movie_state(spark, table).join(listed, "id", "left_anti")
-    tables.write_version(kept.unionByName(fresh), f"{table}/movies")
+    if kept.record() is None:
+        kept.commit({}, buckets=buckets_for(firsts.count()))
+    buckets = kept.buckets_of(firsts.select("id"))
+    others = kept.read("sightings", buckets).join(firsts.select("poll_id").distinct(), "poll_id", "left_anti")
+    sightings = materialize(others.unionByName(firsts))
+    kept.commit({"sightings": sightings, "movies": history.latest_movie_state(sightings)}, replaced=buckets)
     return read_movie_state(spark, table)
 
 
 def read_movie_state(spark: SparkSession, table: str) -> DataFrame:
     """The current row of every listed id, as the last merge left it."""
-    return tables.read_latest(spark, f"{table}/movies", MOVIE_STATE_SCHEMA)
+    return movie_state_tables(spark, table).read("movies")
 
 
 def latest_movie_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
