@@ -130,6 +130,13 @@ def test_token_files_round_trip(spark):
     file = files.orderBy("shard").first()["file"]
     ids, real = token_files.read_sequence(file, 1)
     assert real.all() and ids.tolist() == first[64:128].tolist()
+    repeated = spark.createDataFrame([r for r in rows for _ in range(1 + r[0] % 3)] + rows[:9] + [(5, "another text")], "doc_id long, text string")
+    for share in (False, True):
+        folder = token_files.token_folder(spark)
+        files = token_files.write_token_files(repeated, folder, length=64, files=5, share_repeats=share)
+        places = [tuple(r) for r in token_files.read_token_files(files, folder).collect()]
+        assert len(places) == repeated.count() and len(set(places)) == (len(rows) + 1 if share else len(places))
+        assert {(r[0], *r[2:]) for r in places} >= {(i, *r[1:]) for i, r in expected.items()}
     nothing = token_files.token_folder(spark)
     assert token_files.read_token_files(token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), nothing), nothing).count() == 0
 
