@@ -36,11 +36,18 @@ CAST_SIG_TYPE = "array<struct<cast_id:int,name:string>>"
 CREW_SIG_TYPE = "array<struct<department:string,job:string,name:string>>"
 
 
-def _value(m: Column, key: str, spark_type: str) -> Column:
-    # A direct path lookup: a JSON null and an absent key both give NULL, and
-    # a value of another JSON type is converted when it can be.  Members are
-    # the bulk of the landed bytes, so they skip the per-value type probe.
-    return F.try_variant_get(m, f"$.{key}", spark_type)
+def _text(m: Column, key: str) -> Column:
+    """The text under ``key``; NULL when it is absent, null or of another JSON type.
+
+    Only text converts to binary, which tells types apart without a type probe
+    for each of the very many members.
+    """
+    return F.try_variant_get(m, f"$.{key}", "binary").cast("string")
+
+
+def _int(m: Column, key: str) -> Column:
+    """The number under ``key``; text such as "5" is no number."""
+    return F.when(_text(m, key).isNull(), F.try_variant_get(m, f"$.{key}", "int"))
 
 
 def _absent(m: Column, key: str) -> Column:
@@ -49,10 +56,10 @@ def _absent(m: Column, key: str) -> Column:
 
 def _cast_member(m: Column) -> Column:
     return F.struct(
-        _value(m, "cast_id", "int").alias("cast_id"),
-        _value(m, "name", "string").alias("name"),
-        _value(m, "character", "string").alias("character"),
-        _value(m, "order", "int").alias("order"),
+        _int(m, "cast_id").alias("cast_id"),
+        _text(m, "name").alias("name"),
+        _text(m, "character").alias("character"),
+        _int(m, "order").alias("order"),
         _absent(m, "name").alias("name_absent"),
         _absent(m, "character").alias("character_absent"),
         _absent(m, "order").alias("order_absent"),
@@ -61,9 +68,9 @@ def _cast_member(m: Column) -> Column:
 
 def _crew_member(m: Column) -> Column:
     return F.struct(
-        _value(m, "department", "string").alias("department"),
-        _value(m, "job", "string").alias("job"),
-        _value(m, "name", "string").alias("name"),
+        _text(m, "department").alias("department"),
+        _text(m, "job").alias("job"),
+        _text(m, "name").alias("name"),
         _absent(m, "department").alias("department_absent"),
         _absent(m, "job").alias("job_absent"),
         _absent(m, "name").alias("name_absent"),
