@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
 
 # NULL block and cell values are replaced by the smallest long, so they sort first.
 NULL_FIRST = -(2**63)
@@ -100,3 +101,20 @@ def running(df: DataFrame, values: list[str], group: list[str], block: Column, c
         f"_{kind}_{v}" for v in values for kind in ("row", "cell_total", "cell", "block")
     ]
     return out.drop(*temp)
+
+
+def ranked(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """Add ``name``: each row's place, from 1, in its group by ``order``, which must leave no ties.
+
+    Rows are dealt in ranges of (group, order), so a large group is ranked by
+    many tasks, and each range continues where the one before it ended.  The
+    ranges are written down first: a task that runs again sees the same ones.
+    """
+    ranges = materialize(df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(_before(group, ["_range"])), F.lit(0))
+    within = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*order))
+    return (
+        ranges.withColumn(name, within).join(sizes.withColumn("_earlier", before), [*group, "_range"])
+        .withColumn(name, F.col(name) + F.col("_earlier")).drop("_range", "_size", "_earlier")
+    )
