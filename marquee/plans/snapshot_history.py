@@ -50,10 +50,10 @@ def history_tables(load: PollLoad) -> dict[str, DataFrame]:
     """The four tables, from the load of every poll."""
     polls = load.listing_pages.groupBy("poll_id").agg(F.min("polled_at").alias("polled_at"))
     numbers = ranked(polls, [], [F.asc("polled_at"), F.asc("poll_id")], "seq").select("poll_id", "seq")
-    lists = load.signed.select("poll_id", F.col("id").alias("listed_id"), "occ", _list_key("cast"), _list_key("crew"))
+    keys = load.signed.select("poll_id", F.col("id").alias("listed_id"), "occ", _list_key("cast"), _list_key("crew"))
     rows = (
         load.stored.select("poll_id", *MOVIE_COLUMNS)
-        .join(load.key_offsets, ["poll_id", "id"]).join(lists, ["poll_id", "listed_id", "occ"], "left").join(numbers, "poll_id")
+        .join(load.key_offsets, ["poll_id", "id"]).join(keys, ["poll_id", "listed_id", "occ"], "left").join(numbers, "poll_id")
     )
     rows = materialize(with_first_polls(rows))
     movies = rows.groupBy("id", "first_poll_id", *VERSION, "cast_rows", "crew_rows").agg(
@@ -65,10 +65,12 @@ def history_tables(load: PollLoad) -> dict[str, DataFrame]:
     )
     # In the order of polls, so that reading one poll skips the others.
     out = {"movies": movies, "figures": figures.repartitionByRange("poll_id", "id").sortWithinPartitions("poll_id", "id")}
+    # Chosen by occurrence, not by list: copies of a very common list are then dropped before they are dealt.
+    stored = load.stored.select("poll_id", F.col("listed_id").alias("id"), "occ")
+    lists = load.signed.join(stored, ["poll_id", "id", "occ"], "left_semi")
     for kind in MEMBER_VALUES:
-        used = rows.select(f"{kind}_list").distinct()
-        contents = load.signed.filter(F.col(f"{kind}_rows") > 0).select(_list_key(kind), _stored_list(kind).alias("members"))
-        out[f"{kind}_lists"] = contents.join(used, f"{kind}_list", "left_semi").dropDuplicates([f"{kind}_list"])
+        contents = lists.filter(F.col(f"{kind}_rows") > 0).select(_list_key(kind), _stored_list(kind).alias("members"))
+        out[f"{kind}_lists"] = contents.dropDuplicates([f"{kind}_list"])
     return out
 
 
