@@ -14,7 +14,7 @@ occurrences of one id, and ordinary ids (one chunk) are not copied at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.credits import cast_signature, crew_signature, raw_cast, raw_crew
@@ -111,86 +111,73 @@ def allocate_ids(labelled: DataFrame, id_less: DataFrame, offset: int = ID_OFFSE
     reserved too).  Variants, in ascending (id, occ), take the smallest integer
     at or above ``id + offset`` that is neither reserved nor already given.
 
-    This is the closed form of that linear probe, built from running counts
-    per poll instead of a loop: with reserved ids b_1 < b_2 < ... and variants
-    i = 1..n with homes h_i,
-        free_i = h_i - #{b < h_i}                (rank among unreserved integers)
-        slot_i = i + max_{j <= i}(free_j - j)    (probing past earlier variants)
-        new_i  = slot_i + #{k : b_k - (k - 1) <= slot_i}
-    Reserved ids below the smallest home shift every rank equally and are
-    dropped first.
-
-    Every running count and maximum is computed by
-    :func:`marquee.operators.prefix.running` over blocks of ``value_block``
-    consecutive integers and cells of one value's next ``chunk`` arrivals, so
-    no poll, and no id repeated without end, is sorted in one task.  The small
-    frames between scans are materialized, which keeps each plan short.
+    Variants of one id follow each other, so they take consecutive unreserved
+    integers and need one row per *batch*, the variants among ``chunk``
+    successive arrivals of an id.  With unreserved integers numbered in order,
+        free  = home - reserved ids below it            (the home's number)
+        first = earlier + max over batches so far of (free - earlier)
+    is the number that a batch's first variant takes, ``earlier`` being the
+    variants before the batch.  Counting reserved ids once more turns numbers
+    back into integers.  Reserved ids below the smallest home shift every number
+    equally and are dropped first.
+
+    The running counts go over blocks of ``value_block`` consecutive integers
+    (see :func:`marquee.operators.prefix.running`), so no poll, and no id
+    repeated without end, is sorted in one task.
     """
+    batch = ["poll_id", "id", "part"]
+    variants = materialize(labelled.filter(F.col("outcome") == "variant").select(
+        "poll_id", "id", "occ", F.floor(F.col("occ") / chunk).alias("part")
+    ))
+    batches = variants.groupBy(*batch).agg(F.count(F.lit(1)).alias("n")).withColumn("value", F.col("id") + F.lit(offset))
+    lowest = batches.groupBy("poll_id").agg(F.min("value").alias("lowest_home"))
     reserved = (
         labelled.select("poll_id", F.col("id").alias("value"))
         .unionByName(id_less.select("poll_id", F.lit(0).cast("bigint").alias("value")))
-        .distinct()
-    )
-    variants = labelled.filter(F.col("outcome") == "variant").select(
-        "poll_id", "id", "occ", (F.col("id") + F.lit(offset)).alias("home")
+        .distinct().join(lowest, "poll_id").filter(F.col("value") >= F.col("lowest_home"))
+        .select("poll_id", "value", F.lit(1).alias("reserved"), F.lit(0).alias("n"))
     )
-    lowest = variants.groupBy("poll_id").agg(F.min("home").alias("lowest_home"))
-    reserved = materialize(reserved.join(lowest, "poll_id").filter(F.col("value") >= F.col("lowest_home")).select(
-        "poll_id", "value"
-    ))
-    variants = materialize(variants)
 
-    def by(value: str, *cells: str) -> dict:
-        """Running-scan layout for the order (value, *cells, occ)."""
+    def by(value: str, *row_order: str) -> dict:
+        """Running-scan layout for the order (value, *row_order)."""
         return {
-            "group": ["poll_id"],
-            "block": F.floor(F.col(value) / value_block),
-            "cell": [F.col(value), *[F.col(c) for c in cells], F.floor(F.col("occ") / chunk)],
-            "row_order": ["occ"],
+            "group": ["poll_id"], "block": F.floor(F.col(value) / value_block),
+            "cell": [F.floor(F.col(value) / max(1, value_block >> 8))], "row_order": [value, *row_order],
         }
 
-    # free_i: rank of each home among unreserved integers (relative to the dropped prefix).
-    # At an equal value a variant sorts first, so only strictly smaller reserved ids count.
-    events = variants.select(
-        "poll_id", F.col("home").alias("value"), F.lit(0).alias("is_reserved"), "id", "occ"
-    ).unionByName(
-        reserved.select("poll_id", "value", F.lit(1).alias("is_reserved"),
-                        F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("int").alias("occ"))
+    # At an equal value a home comes first, so only smaller reserved ids count.
+    homes = batches.withColumn("reserved", F.lit(0)).unionByName(reserved, allowMissingColumns=True)
+    counted = materialize(running(homes, ["reserved", "n"], **by("value", "reserved", "part")))
+    number = F.col("value") - F.col("reserved_before")
+    gaps = counted.filter("reserved = 0").select(*batch, "value", "n", "n_before", (number - F.col("n_before")).alias("gap"))
+    placed = running(gaps, ["gap"], how="max", inclusive=True, suffix="_max", **by("value", "part"))
+    placed = materialize(placed.select(*batch, "n", (F.col("n_before") + F.col("gap_max")).alias("first")))
+
+    # A reserved id comes before the unreserved integer of its number; neighbours share one.
+    skips = counted.filter("reserved = 1").groupBy("poll_id", number.alias("at")).agg(F.count(F.lit(1)).alias("skipped"))
+    # At an equal number: a batch that ended, then reserved ids, then a batch that begins.
+    none = F.lit(0).cast("bigint")
+    steps = (
+        placed.select("poll_id", (F.col("first") + F.col("n")).alias("at"), F.lit(0).alias("kind"), none.alias("skipped"),
+                      none.alias("begun"), F.lit(-1).alias("inside"))
+        .unionByName(skips.select("poll_id", "at", F.lit(1).alias("kind"), "skipped", none.alias("begun"), F.lit(0).alias("inside")))
+        .unionByName(placed.select(*batch, F.col("first").alias("at"), F.lit(2).alias("kind"), none.alias("skipped"),
+                                   F.lit(1).cast("bigint").alias("begun"), F.lit(1).alias("inside")), allowMissingColumns=True)
     )
-    counted = running(events, ["is_reserved"], suffix="_below", **by("value", "is_reserved", "id"))
-    ranked = materialize(counted).filter(F.col("is_reserved") == 0).select(
-        "poll_id", "id", "occ", "value", (F.col("value") - F.col("is_reserved_below")).alias("free"),
-        F.lit(1).alias("one"),
-    )
-    numbered = running(ranked, ["one"], suffix="_before", **by("id")).withColumn(
-        "i", F.col("one_before") + 1
-    ).withColumn("gap", F.col("free") - F.col("i"))
-    slots = running(materialize(numbered), ["gap"], how="max", inclusive=True, suffix="_max", **by("id")).withColumn(
-        "slot", F.col("i") + F.col("gap_max")
-    )
-
-    # new_i: map the slot back to an integer by counting reserved ids whose rank is at most the slot.
-    reserved_ranked = running(
-        reserved.withColumn("one", F.lit(1)).withColumn("occ", F.lit(None).cast("int")),
-        ["one"], suffix="_before", **by("value"),
-    ).select(
-        "poll_id",
-        (F.col("value") - F.col("one_before")).alias("key"),
-        F.lit(1).alias("is_reserved"),
-        F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("int").alias("occ"),
-        F.lit(None).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("slot"),
+    steps = materialize(running(steps, ["skipped", "begun", "inside"], inclusive=True, suffix="_upto", **by("at", "kind")))
+    begins = steps.filter("kind = 2").select(*batch, "at", "begun_upto", "skipped_upto")
+    within = steps.filter("kind = 1 and inside_upto = 1").select("poll_id", "begun_upto", "at", "skipped_upto").join(
+        begins.select(*batch, "begun_upto"), ["poll_id", "begun_upto"]
     )
-    slot_events = materialize(slots).select(
-        "poll_id", F.col("slot").alias("key"), F.lit(0).alias("is_reserved"), "id", "occ", "value", "slot"
-    ).unionByName(materialize(reserved_ranked))
-    # At an equal key a reserved id sorts first, so it counts as at most the slot.
-    mapped = running(
-        slot_events.withColumn("is_variant", 1 - F.col("is_reserved")),
-        ["is_reserved"], inclusive=True, suffix="_upto", **by("key", "is_variant", "id"),
-    ).filter(F.col("is_reserved") == 0)
-    new_id = F.col("slot") + F.col("is_reserved_upto")
-    return mapped.select(
-        "poll_id", "id", "occ",
-        new_id.cast("bigint").alias("new_id"),
-        (new_id > F.col("value")).alias("probed"),
+    marks = begins.unionByName(within).select(*batch, "at", "skipped_upto")
+
+    in_batch = Window.partitionBy(*batch)
+    taken = variants.withColumn("rank", F.row_number().over(in_batch.orderBy("occ"))).join(
+        begins.select(*batch, F.col("at").alias("first")), batch
+    ).select(*batch, "occ", (F.col("first") + F.col("rank") - 1).alias("at"))
+    so_far = in_batch.orderBy("at", F.col("occ").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    new_id = F.col("at") + F.max("skipped_upto").over(so_far)
+    return (
+        taken.unionByName(marks, allowMissingColumns=True).withColumn("new_id", new_id).filter(F.col("occ").isNotNull())
+        .select("poll_id", "id", "occ", "new_id", (F.col("new_id") > F.col("id") + F.lit(offset)).alias("probed"))
     )

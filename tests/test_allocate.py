@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helpers import assert_same, rows_of
+from helpers import as_counter, assert_same, rows_of
 from marquee.operators import dedup
 from marquee.operators.dedup import ID_OFFSET
 from marquee.plans import jobs
@@ -88,3 +88,25 @@ def test_key_offsets_match_windows(spark, data_root, sample):
         "poll_id", "id", *[F.coalesce(F.sum(f"{c}_rows").over(order), F.lit(0)).alias(f"{c}_rows_offset") for c in ("cast", "crew")]
     )
     assert_same(rows_of(load.key_offsets.select(*expected.columns)), rows_of(expected), sample)
+
+
+def test_hot_id_among_reserved_ids(spark):
+    """Made-up polls: long repeats whose ids run into listed ones, alone and in rows, and into each other."""
+    listed = [(1, 5, occ, "variant" if occ else "base") for occ in range(40)]
+    listed += [(1, 9, occ, "variant" if occ % 3 else "duplicate") for occ in range(1, 30)] + [(1, 9, 0, "base")]
+    listed += [(1, id, 0, "base") for id in (103, 105, 107, 108, 109, 110, 120, 121, 144, 190, 1000)]
+    listed += [(2, 5, 0, "base"), (2, 105, 0, "base"), (2, 5, 1, "variant"), (3, 5, 0, "base")]
+    labelled = spark.createDataFrame(listed, "poll_id long, id long, occ int, outcome string")
+    id_less = spark.createDataFrame([(1,)], "poll_id long")
+    taken, expected = {poll: {id for p, id, _, _ in listed if p == poll} | {0} for poll in (1, 2, 3)}, []
+    for poll, id, occ, outcome in sorted(listed):
+        if outcome == "variant":
+            new = id + 100
+            while new in taken[poll]:
+                new += 1
+            taken[poll].add(new)
+            expected.append((poll, id, occ, new, new > id + 100))
+    for chunk, block in [(1, 1), (4, 8), (7, 512), (4096, 1 << 16)]:
+        found = dedup.allocate_ids(labelled, id_less, offset=100, chunk=chunk, value_block=block)
+        assert_same(rows_of(found), as_counter(expected), f"{chunk} {block}")
+    assert dedup.allocate_ids(labelled.limit(0), id_less).count() == 0
