@@ -25,9 +25,9 @@ UNDETERMINED = "und"
 TRAIN_DOCS = 600
 TRAIN_WORDS = 15_000
 ROUNDS = 4
-# Longer runs of letters are scored in stretches of this many bytes.
-LONGEST = 96
-_KNOWN_WORDS = 300_000
+# Forward sums are brought back to 1 after this many bytes, before they leave floating point.
+BLOCK = 32
+_KNOWN_BYTES = 30 << 20
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -42,22 +42,31 @@ def read_pieces(folder: str | None = None) -> list[bytes]:
     return sorted(pieces)
 
 
-def stretches(text: str) -> list[bytes]:
-    """The lower-cased runs of letters of a text, in UTF-8, long ones cut."""
-    words = [word.encode() for word in _LETTERS.findall(text.lower())]
-    if any(len(word) > LONGEST for word in words):
-        return [word[i : i + LONGEST] for word in words for i in range(0, len(word), LONGEST)]
+def letter_runs(text: str) -> list[bytes]:
+    """The lower-cased runs of letters of a text, in UTF-8."""
+    return [word.encode() for word in _LETTERS.findall(text.lower())]
+
+
+def training_words(text: str) -> list[bytes]:
+    """As :func:`letter_runs`, but runs over ``BLOCK`` bytes are cut between letters: for counting only."""
+    words = []
+    for word in _LETTERS.findall(text.lower()):
+        step = len(word) if len(word.encode()) <= BLOCK else BLOCK // 4
+        words += [word[i : i + step].encode() for i in range(0, len(word), step)]
     return words
 
 
 class Lattice:
-    """Every way to cut each of some words into pieces: edges (word, start, end, piece) by end."""
+    """Every way to cut each of some words into pieces: edges (word, start, end, piece) by end.
+
+    With ``begin_before``, only pieces that begin before that byte.
+    """
 
-    def __init__(self, words: list[bytes], numbers: dict[bytes, int], beginnings: set[bytes]):
+    def __init__(self, words: list[bytes], numbers: dict[bytes, int], beginnings: set[bytes], begin_before: int | None = None):
         edges = []
         for w, word in enumerate(words):
             size = len(word)
-            for start in range(size):
+            for start in range(size if begin_before is None else min(size, begin_before)):
                 for end in range(start + 1, size + 1):
                     part = word[start:end]
                     if part in numbers:
@@ -71,15 +80,22 @@ class Lattice:
         self.longest = int(self.sizes.max(initial=0))
         self._bounds = np.searchsorted(self.ends, np.arange(1, self.longest + 2))
 
-    def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Sum over all segmentations of each word's first bytes: (word, length, language)."""
+    def forward(self, chances: np.ndarray, entering: np.ndarray | None = None) -> np.ndarray:
+        """Sum over all segmentations of each word's first bytes: (word, length, language).
+
+        ``entering`` holds the sums that pieces from before the words bring to their first bytes.
+        """
         sums = np.zeros((len(self.sizes), self.longest + 1, chances.shape[1]))
-        sums[:, 0] = 1
+        if entering is None:
+            sums[:, 0] = 1
+        else:
+            width = min(entering.shape[1], self.longest + 1)
+            sums[:, :width] = entering[:, :width]
         for a, b, end in zip(self._bounds, self._bounds[1:], range(1, self.longest + 1)):
             if a < b:
                 words = self.words[a:b]
                 first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
-                sums[words[first], end] = np.add.reduceat(sums[words, self.starts[a:b]] * chances[self.pieces[a:b]], first)
+                sums[words[first], end] += np.add.reduceat(sums[words, self.starts[a:b]] * chances[self.pieces[a:b]], first)
         return sums
 
     def expected_pieces(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -136,15 +152,34 @@ class Scorer:
     def __init__(self, model: LanguageModel):
         self._model = model
         self._numbers, self._beginnings = _numbered(model.pieces)
+        self._longest_piece = max(map(len, model.pieces), default=1)
         self._rows: dict[bytes, int] = {}
+        self._held = 0
         self._scores = np.empty((0, len(model.languages)))
 
+    def log_chances(self, words: list[bytes]) -> np.ndarray:
+        """Logarithm of each word's sum over all segmentations: (word, language).
+
+        Words are worked through block by block; the sums that pieces carry
+        over a block's end enter the next one, so no segmentation is left out.
+        """
+        logs = np.zeros((len(words), len(self._model.languages)))
+        going, entering = np.arange(len(words)), None
+        for at in range(0, max(map(len, words), default=0), BLOCK):
+            parts = [words[w][at : at + BLOCK + self._longest_piece - 1] for w in going]
+            lattice = Lattice(parts, self._numbers, self._beginnings, BLOCK)
+            sums = lattice.forward(self._model.chances, entering)
+            reached = sums[np.arange(len(going)), np.minimum(lattice.sizes, BLOCK)]
+            logs[going] += np.log(reached)
+            more = lattice.sizes > BLOCK
+            entering = sums[more, BLOCK:] / reached[more, None]
+            going = going[more]
+        return logs
+
     def _learn(self, words: list[bytes]) -> None:
         parts = [self._scores]
         for first in range(0, len(words), 5000):
-            lattice = Lattice(words[first : first + 5000], self._numbers, self._beginnings)
-            sums = lattice.forward(self._model.chances)
-            parts.append(np.log(sums[np.arange(len(lattice.sizes)), lattice.sizes]))
+            parts.append(self.log_chances(words[first : first + 5000]))
         self._rows.update(zip(words, range(len(self._rows), len(self._rows) + len(words))))
         self._scores = np.concatenate(parts)
 
@@ -152,11 +187,14 @@ class Scorer:
         """Most likely language of each text and its probability among all; ``und`` and 0 without letters or known languages."""
         # Runs of letters may hold numerals such as fractions; those alone are no language.
         known = len(self._model.languages) > 0
-        words = [stretches(text) if known and text and any(map(str.isalpha, text)) else [] for text in texts]
+        words = [letter_runs(text) if known and text and any(map(str.isalpha, text)) else [] for text in texts]
         new = set().union(*words).difference(self._rows) if words else set()
-        if len(self._rows) + len(new) > _KNOWN_WORDS:
-            self._rows, self._scores = {}, self._scores[:0]
+        size = sum(len(word) + 100 for word in new)
+        if self._held + size > _KNOWN_BYTES:
+            self._rows, self._scores, self._held = {}, self._scores[:0], 0
             new = set().union(*words)
+            size = sum(len(word) + 100 for word in new)
+        self._held += size
         if new:
             self._learn(sorted(new, key=lambda word: (len(word), word)))
         names, chances = [], np.zeros(len(texts))
@@ -189,7 +227,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fol
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(lang.as_py(), word) for lang, text in zip(batch.column("lang"), batch.column("text")) for word in stretches(text.as_py())]
+            pairs = [(lang.as_py(), word) for lang, text in zip(batch.column("lang"), batch.column("text")) for word in training_words(text.as_py())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p[0] for p in pairs], pa.string()), pa.array([p[1] for p in pairs], pa.binary())], ["lang", "word"]
             )

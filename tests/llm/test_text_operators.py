@@ -54,6 +54,26 @@ def test_forward_sums_all_segmentations():
     assert [sums[i, len(w), 0] for i, w in enumerate(words)] == pytest.approx([total(w) for w in words])
 
 
+def test_long_runs_of_letters_are_summed_whole():
+    pieces = sorted({bytes([b]) for b in range(256)} | {b"ab", b"ba", b"aba", b"abababababab", "語".encode(), "言語".encode()})
+    rng = np.random.default_rng(3)
+    model = language.LanguageModel(pieces, ["x", "y"], rng.uniform(0.05, 0.4, (len(pieces), 2)))
+
+    def total(word, column):
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[end - len(p)] * model.chances[i, column] for i, p in enumerate(pieces) if word[:end].endswith(p)))
+        return np.log(sums[-1])
+
+    words = [b"a", b"ab" * 16, b"ab" * 16 + b"a", b"aba" * 50, "言語".encode() * 30, b"b" * 64]
+    found = language.Scorer(model).log_chances(words)
+    assert found == pytest.approx(np.array([[total(w, c) for c in (0, 1)] for w in words]))
+    rare = language.LanguageModel(pieces, ["x", "y"], np.full((len(pieces), 2), 1e-8))
+    names, scores = language.Scorer(rare).score(["ꙮ" * 5000, "b" * 100_000])
+    assert names == ["x", "x"] and scores == pytest.approx([0.5, 0.5])
+    assert all(len(part) <= language.BLOCK for part in language.training_words("語" * 50 + " " + "a" * 99))
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(5)
     plain = [f"{a}{b}" for a in ("mar", "sol", "ten", "vi", "ko") for b in ("da", "re", "lo", "mi", "su", "pa")]
