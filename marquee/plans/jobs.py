@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import analytics, approx, chart, credits, dedup, fuzzy, graph, history, listing, people, quality
+from marquee.operators import analytics, approx, chart, credits, dedup, forecast, fuzzy, graph, history, listing, people, quality
 from marquee.operators.snapshot import PollLoad
 from marquee.session import materialize
 from marquee.sources.landed import Catalog
@@ -159,6 +159,11 @@ def weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart.weekly_chart(listing.first_occurrence(elements))
 
 
+def forecast_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    elements = listing.listing_elements(_catalog(spark, data_dir).listing_pages)
+    return forecast.forecast_popularity(listing.first_occurrence(elements).select("poll_id", "polled_at", "id", "popularity"))
+
+
 def latest_movie_state(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = listing.listing_elements(_catalog(spark, data_dir).listing_pages)
     return history.latest_movie_state(listing.first_occurrence(elements))
