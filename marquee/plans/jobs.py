@@ -161,7 +161,8 @@ def weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = listing.listing_elements(_catalog(spark, data_dir).listing_pages)
-    return forecast.forecast_popularity(listing.first_occurrence(elements).select("poll_id", "polled_at", "id", "popularity"))
+    # Read twice, for the polls and for the films: landed bodies are parsed once.
+    return forecast.forecast_popularity(materialize(listing.first_occurrence(elements).select("poll_id", "polled_at", "id", "popularity")))
 
 
 def latest_movie_state(spark: SparkSession, data_dir: str) -> DataFrame:
