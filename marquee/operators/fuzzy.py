@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import person_name, release_day
-from marquee.session import materialize
+from marquee.session import materialize, spread
 
 
 def normal_title_text(title: str | None) -> str | None:
@@ -86,22 +86,9 @@ def _possible_pieces(text: F.Column, edits: int) -> F.Column:
     )))))
 
 
-def fuzzy_duplicate_movies(movies: DataFrame, cast: DataFrame, crew: DataFrame,
-                           max_distance: int = 2, max_year_gap: int = 1) -> DataFrame:
-    """Pairs of stored movies that are probably one film.
-
-    Two blocking passes keep the pairing local: dated movies whose titles have
-    the same letters-and-digits key and release years at most
-    ``max_year_gap`` apart, and movies released on the same day whose normalised titles are
-    within ``max_distance`` edits; of a day's movies only those that share a
-    piece of their titles are compared, which misses none.  Each pair reports the evidence and how many
-    credited people the two share, which separates a re-listing from two
-    films that merely share a name.
-
-    Columns: id_a < id_b, title_a, title_b, release_date_a, release_date_b,
-    title_distance, shared_people, reason.
-    """
-    base = movies.select(
+def close_titles(movies: DataFrame, max_distance: int = 2, max_year_gap: int = 1) -> DataFrame:
+    """Pairs of movies whose titles and release dates are close; see :func:`fuzzy_duplicate_movies`."""
+    base = spread(movies).select(
         "id", "title", "release_date",
         normal_title(F.col("title")).alias("norm"),
         release_day(F.col("release_date")).alias("day"),
@@ -115,36 +102,55 @@ def fuzzy_duplicate_movies(movies: DataFrame, cast: DataFrame, crew: DataFrame,
     near_years = a.filter(F.col("year_a").isNotNull()).withColumn(
         "year_join", F.explode(F.sequence(F.col("year_a") - max_year_gap, F.col("year_a") + max_year_gap))
     )
-    same_key = near_years.join(
+    # Compressed and not yet exploded, these tables look small enough to send
+    # whole to every task; their exploded rows are not, so each join is a merge join.
+    same_key = near_years.hint("merge").join(
         b, (F.col("key_a") == F.col("key_b")) & (F.col("year_join") == F.col("year_b")) & (F.col("id_a") < F.col("id_b"))
     ).drop("year_join").withColumn("reason", F.lit("same_title_key"))
     a_pieces = a.withColumn("piece_a", F.explode(_own_pieces(F.col("norm_a"), max_distance)))
     b_pieces = b.withColumn("piece_b", F.explode(_possible_pieces(F.col("norm_b"), max_distance)))
-    same_day = a_pieces.join(
+    same_day = a_pieces.hint("merge").join(
         b_pieces,
         (F.col("day_a") == F.col("day_b")) & (F.col("piece_a") == F.col("piece_b")) & (F.col("id_a") < F.col("id_b")),
     ).filter(
         (F.col("key_a") != F.col("key_b")) & (F.levenshtein("norm_a", "norm_b") <= max_distance)
     ).drop("piece_a", "piece_b").distinct().withColumn("reason", F.lit("same_day_close_title"))
-    pairs = materialize(same_key.unionByName(same_day).select(
+    return same_key.unionByName(same_day).select(
         "id_a", "id_b", "title_a", "title_b", "release_date_a", "release_date_b",
         F.levenshtein("norm_a", "norm_b").alias("title_distance"), "reason",
-    ))
+    )
 
+
+def fuzzy_duplicate_movies(movies: DataFrame, cast: DataFrame, crew: DataFrame,
+                           max_distance: int = 2, max_year_gap: int = 1) -> DataFrame:
+    """Pairs of stored movies that are probably one film.
+
+    Two blocking passes keep the pairing local: dated movies whose titles have
+    the same letters-and-digits key and release years at most
+    ``max_year_gap`` apart, and movies released on the same day whose normalised titles are
+    within ``max_distance`` edits; of a day's movies only those that share a
+    piece of their titles are compared, which misses none.  Each pair reports the evidence and how many
+    credited people the two share, which separates a re-listing from two
+    films that merely share a name.
+
+    Columns: id_a < id_b, title_a, title_b, release_date_a, release_date_b,
+    title_distance, shared_people, reason.
+    """
+    pairs = materialize(close_titles(movies, max_distance, max_year_gap))
     people = cast.select("movie_id", "name").unionByName(crew.select("movie_id", "name")).select(
         "movie_id", person_name(F.col("name")).alias("name")
     ).filter(F.col("name").isNotNull()).distinct()
     ids = pairs.select(F.col("id_a").alias("movie_id")).unionByName(
         pairs.select(F.col("id_b").alias("movie_id"))
     ).distinct()
-    involved = people.join(ids, "movie_id", "left_semi")
+    involved = people.hint("merge").join(ids, "movie_id", "left_semi")
     pa = involved.select(F.col("movie_id").alias("id_a"), "name")
     pb = involved.select(F.col("movie_id").alias("id_b"), "name")
     shared = (
-        pairs.select("id_a", "id_b").join(pa, "id_a").join(pb, ["id_b", "name"])
+        pairs.select("id_a", "id_b").hint("merge").join(pa, "id_a").hint("merge").join(pb, ["id_b", "name"])
         .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("shared_people"))
     )
-    return pairs.join(shared, ["id_a", "id_b"], "left").select(
+    return pairs.hint("merge").join(shared, ["id_a", "id_b"], "left").select(
         "id_a", "id_b", "title_a", "title_b", "release_date_a", "release_date_b", "title_distance",
         F.coalesce("shared_people", F.lit(0)).cast("bigint").alias("shared_people"), "reason",
     )

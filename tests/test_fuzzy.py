@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from marquee.operators.fuzzy import fuzzy_duplicate_movies
+from marquee.operators.fuzzy import close_titles, fuzzy_duplicate_movies
 
 
 def _edits(a: str, b: str) -> int:
@@ -37,3 +37,12 @@ def test_pairs_equal_a_comparison_of_all(spark):
     }
     assert set(rows) == expected and found.count() == len(expected)
     assert rows[0, 5].reason == "same_title_key" and rows[0, 5].title_distance == 0
+
+
+def test_no_table_of_title_pieces_is_broadcast(spark, tmp_path):
+    # A stored table is small on disk; its titles' pieces are many times larger.
+    folder = str(tmp_path / "movies")
+    spark.createDataFrame([(1, "Ab", "2020-05-01"), (2, "Abc", "2020-05-01")], "id long, title string, release_date string").write.parquet(folder)
+    pairs = close_titles(spark.read.parquet(folder))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [(r.id_a, r.id_b) for r in pairs.collect()] == [(1, 2)]
