@@ -33,7 +33,8 @@ def _light(schema: StructType) -> StructType:
 
 def _read(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     runs = [r["run"] for r in tables.read_or_empty(spark, f"{root}/committed", RUNS).collect()]
-    return spark.read.schema(schema).parquet(*[f"{root}/{r}/{name}" for r in runs]) if runs else spark.createDataFrame([], schema)
+    # With limit(0) Spark sees that the table is empty and leaves out joins with it, which would move every body.
+    return spark.read.schema(schema).parquet(*[f"{root}/{r}/{name}" for r in runs]) if runs else spark.createDataFrame([], schema).limit(0)
 
 
 def _with_bodies(light: DataFrame, bodies: DataFrame, order: list[str]) -> DataFrame:
@@ -50,18 +51,23 @@ def _digests(df: DataFrame, key: list[str]) -> DataFrame:
     return df.select(*key, F.sha2(whole_row, 256).alias("row"))
 
 
+def _lacking(df: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """The responses of ``df`` that are not ``known``."""
+    return df.join(known.select(*key), key, "left_anti").select(*df.columns)
+
+
 def archive(landed: dict[str, DataFrame], root: str) -> None:
     """Add the responses of ``landed`` that the archive at ``root`` lacks; raises if they can't be restored."""
     spark = next(iter(landed.values())).sparkSession
     run = uuid.uuid4().hex[:16]
     new, bodies = {}, None
     for name, df in landed.items():
-        known = _read(spark, root, name, _light(df.schema)).select(*KEYS[name])
-        new[name] = df.join(known, KEYS[name], "left_anti").select(*df.columns)
+        new[name] = _lacking(df, _read(spark, root, name, _light(df.schema)), KEYS[name])
         sums = new[name].filter(F.col("body").isNotNull()).select(F.sha2("body", 256).alias("body_sha256"), "body")
         bodies = sums if bodies is None else bodies.unionByName(sums)
     stored = _read(spark, root, "bodies", BODIES)
-    bodies.join(stored.select("body_sha256"), "body_sha256", "left_anti").dropDuplicates(["body_sha256"]).write.parquet(f"{root}/{run}/bodies")
+    # Distinct whole rows are found by hash tables that hold each body once; one row for each key would sort all bodies.
+    bodies.join(stored.select("body_sha256"), "body_sha256", "left_anti").distinct().write.parquet(f"{root}/{run}/bodies")
     bodies = stored.unionByName(spark.read.schema(BODIES).parquet(f"{root}/{run}/bodies"))
     for name, df in new.items():
         light = df.select(*[F.sha2("body", 256).alias("body_sha256") if c == "body" else c for c in df.columns])

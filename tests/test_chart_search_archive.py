@@ -112,3 +112,11 @@ def test_archive_keeps_each_body_once(spark, data_root, sample, tmp_path):
         assert_same(result, as_counter((hashlib.sha256(b).hexdigest(), len(b), *n) for b, n in expected.items()), sample)
     for name, df in landed.items():
         assert_same(rows_of(archive.restore(spark, root, name, df.schema)), as_counter(once[name].values()), name)
+
+
+def test_first_archive_does_not_move_responses_to_look_for_known_ones(spark, data_root, tmp_path):
+    pages = Catalog(spark, f"{data_root}/sf0.001").listing_pages
+    known = archive._read(spark, str(tmp_path), "listing_pages", archive._light(pages.schema))
+    lacking = archive._lacking(pages, known, archive.KEYS["listing_pages"])
+    assert "Join" not in lacking._jdf.queryExecution().optimizedPlan().toString()
+    assert lacking.count() == pages.count()
