@@ -35,7 +35,8 @@ def test_predicted_language_fills_missing_labels(spark, corpus):
 def test_all_stages(spark, corpus):
     out = corpus_pipeline.run(spark, corpus)
     assert out.count() > 100  # smaller sources repeat
-    out = out.distinct().orderBy("start").collect()
-    assert [r["doc_id"] for r in out] == list(range(100))
+    out = out.orderBy("start").collect()
+    assert sorted({r["doc_id"] for r in out}) == list(range(100))
+    assert [r["doc_id"] for r in out] == sorted(r["doc_id"] for r in out)
     ends = [0, *(r["start"] + r["n_tokens"] for r in out)]
     assert [r["start"] for r in out] == ends[:-1]

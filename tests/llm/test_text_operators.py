@@ -155,7 +155,8 @@ def test_token_files_round_trip(spark):
         folder = token_files.token_folder(spark)
         files = token_files.write_token_files(repeated, folder, length=64, files=5, share_repeats=share)
         places = [tuple(r) for r in token_files.read_token_files(files, folder).collect()]
-        assert len(places) == repeated.count() and len(set(places)) == (len(rows) + 1 if share else len(places))
+        assert len(places) == repeated.count() == len(set(places))
+        assert files.agg({"n_tokens": "sum"}).first()[0] == sum(r[2] for r in places) == max(r[1] + r[2] for r in places)
         assert {(r[0], *r[2:]) for r in places} >= {(i, *r[1:]) for i, r in expected.items()}
     nothing = token_files.token_folder(spark)
     assert token_files.read_token_files(token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), nothing), nothing).count() == 0
