@@ -131,7 +131,7 @@ def publish(load: PollLoad, root: str, run_id: str, polls: DataFrame) -> DataFra
         return done.select(*SUMMARY_COLUMNS)
     run_id = f"{run_id}.{uuid.uuid4().hex[:8]}"
     tag = F.lit(run_id).alias("run_id")
-    stored = load.stored
+    stored, cores = load.stored, spark.sparkContext.defaultParallelism
     outputs = {
         "movies": load.snapshot_movies,
         "cast": load.snapshot_cast,
@@ -141,8 +141,10 @@ def publish(load: PollLoad, root: str, run_id: str, polls: DataFrame) -> DataFra
     for name, df in outputs.items():
         fields = [f.name for f in SNAPSHOT_TABLES[name].fields if f.name not in ("poll_id", "run_id")]
         out = df.select("poll_id", tag, *fields)
-        out = out.hint("rebalance", F.col("poll_id"))  # few files for each poll
-        out.write.mode("append").partitionBy("poll_id", "run_id").parquet(f"{root}/{name}")
+        # Few files for each poll.  The rejects are small, but a file for each poll is too much for one task.
+        out = out.repartition(cores, "poll_id") if name == "rejects" else out.hint("rebalance", F.col("poll_id"))
+        # Only runs listed in `runs` are read, so tasks may move their files into place themselves.
+        out.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("poll_id", "run_id").parquet(f"{root}/{name}")
     summary = poll_summaries(polls, load.labelled, stored, load.reject_bad_movies, load.list_rejects)
     record = summary.join(polls.select("poll_id", "polled_at"), "poll_id", "left").select(
         *SUMMARY_COLUMNS, tag, "polled_at", F.current_timestamp().alias("published_at")
