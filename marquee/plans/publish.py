@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,12 +216,15 @@ def expire_snapshots(spark: SparkSession, data_dir: str, keep: int = 1, root: st
     )
     removed = judged.filter(~F.col("kept")).select("poll_id", F.current_timestamp().alias("expired_at"))
     removed.coalesce(1).write.mode("append").parquet(f"{root}/expired")
-    for row in removed.select("poll_id").toLocalIterator():
-        for name in SNAPSHOT_TABLES:
-            folder = f"{root}/{name}/poll_id={row['poll_id']}"
-            for child in tables.list_children(spark, folder):
-                if child.startswith(f"run_id={run_id}."):
-                    tables.remove(spark, f"{folder}/{child}")
+
+    def remove(folder: str) -> None:
+        for child in tables.list_children(spark, folder):
+            if child.startswith(f"run_id={run_id}."):
+                tables.remove(spark, f"{folder}/{child}")
+
+    polls = [row["poll_id"] for row in removed.select("poll_id").collect()]
+    with ThreadPoolExecutor(16) as pool:  # a file system answers many small requests at once
+        list(pool.map(remove, [f"{root}/{name}/poll_id={poll}" for poll in polls for name in SNAPSHOT_TABLES]))
     return judged
 
 
