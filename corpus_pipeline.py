@@ -46,10 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write token files and return each row's place in them: doc_id, start, n_tokens, ids_crc32.
 
-    Documents that the mixture repeats are written as often as it holds them, each time at a place of its own.
+    Documents that the mixture repeats are written as often as it holds them, each time at a place of its own;
+    compression keeps the repeats from taking as much disk again.
     """
     folder = token_files.token_folder(spark)
-    return token_files.read_token_files(token_files.write_token_files(docs, folder, share_repeats=True), folder)
+    files = token_files.write_token_files(docs, folder, share_repeats=True, compression="zstd")
+    return token_files.read_token_files(files, folder)
 
 
 STAGES = [

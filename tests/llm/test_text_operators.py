@@ -162,6 +162,24 @@ def test_token_files_round_trip(spark):
     assert token_files.read_token_files(token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), nothing), nothing).count() == 0
 
 
+def test_repeats_take_little_room_in_token_files(spark, tmp_path, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choice(WORDS[rng.choice("en de fr".split())]) for _ in range(300)), "s") for i in range(200)]
+    once = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes, firsts = [], []
+    for times in (1, 4):
+        folder = tmp_path / str(times)
+        monkeypatch.setattr(token_files, "token_folder", lambda _: str(folder))
+        docs = once.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("again")
+        assert corpus_pipeline.write_tokens(spark, docs, "").count() == 200 * times
+        files = sorted(folder.glob("*.arrow"))
+        sizes.append(sum(f.stat().st_size for f in files))
+        firsts.append(token_files.read_sequence(str(files[0]), 0)[0])
+    assert sizes[1] < 2 * sizes[0]
+    end = firsts[0].tolist().index(0) + 1
+    assert firsts[1][:end].tolist() == firsts[1][end : 2 * end].tolist() == firsts[0][:end].tolist()
+
+
 def test_mixture_moves_little_with_one_document(spark):
     def words(small):
         rows = [(i, "big" if i < 2000 else "middle" if i < 2600 else "small", "word") for i in range(2600 + small)]
