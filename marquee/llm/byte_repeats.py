@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.repeats import TEXT_KEY, Unit, contested, each_window, keyed_texts, repeated_runs, without_spans
+from marquee.llm.repeats import TEXT_KEY, Unit, contested, each_window, keyed_texts, repeated_runs, texts_with, without_spans
 from marquee.llm.run_index import RunLengthIndex
 from marquee.llm.spans import span_hashes
 from marquee.session import materialize
@@ -67,6 +67,26 @@ def _repeated_starts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         yield spans()
 
 
+def _with_content(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The runs (id, text_key, start, n, anchor) with ``payload``, the bytes that their windows cover."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("found")
+            at = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
+            start, n, anchor = (found.flatten().field(c) for c in ("start", "n", "anchor"))
+            texts = batch.column("text").to_pylist()
+            payloads = [texts[row][s : s + count - 1 + length] for row, s, count in zip(at.tolist(), start.to_pylist(), n.to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(at)) for c in TEXT_KEY), start, n, anchor, pa.array(payloads, pa.binary())],
+                [*TEXT_KEY, "start", "n", "anchor", "payload"],
+            )
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    joined = texts_with(texts, runs.select(*TEXT_KEY, "start", "n", "anchor"), "inner")
+    return joined.mapInArrow(cut, f"id {id_type}, text_key long, start long, n long, anchor long, payload binary")
+
+
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           length: int = MATCH_BYTES, sketch_bits: int = 25) -> DataFrame:
     """Each text's UTF-8 bytes without those that a string of ``length`` bytes occurring elsewhere covers.
@@ -79,33 +99,26 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = keyed_texts(docs, id_col, text_col)
     unit = Unit(byte_values, length, min(GRAM_BYTES, length))
-
-    def content(text: bytes, windows: np.ndarray, start: int, first: int, count: int) -> bytes:
-        return text[first + start : first + start + count - 1 + length]
-
-    runs = repeated_runs(texts, unit, content, sketch_bits)
+    runs = repeated_runs(texts, unit, sketch_bits=sketch_bits)
     groups = materialize(
         runs.groupBy("anchor", "digest").agg(
-            F.count(F.lit(1)).alias("times"), F.min(F.struct(*TEXT_KEY, "start")).alias("sample")
+            F.count(F.lit(1)).alias("times"), F.min(F.struct(*TEXT_KEY, "start", "n")).alias("sample")
         )
     )
     whole = (
         runs.select(*TEXT_KEY, "start", "n", "anchor", "digest")
         .join(groups.filter("times > 1").select("anchor", "digest"), ["anchor", "digest"]).select(*TEXT_KEY, "start", "n")
     )
-    rest = contested(groups)
-    samples = runs.join(rest, ["anchor", "digest"]).filter(
-        F.struct(*TEXT_KEY, "start").eqNullSafe(F.col("sample"))
-    ).select(*runs.columns, "variants")
-    samples = materialize(samples, compression="zstd")
+    # Only one run of each content is compared with others, and only these fetch their bytes.
+    samples = materialize(contested(groups).select("sample.*", "anchor", "variants"))
     id_type = texts.schema["id"].dataType.simpleString()
     indexed = (
-        samples.filter(F.col("variants") <= INDEX_VARIANTS).select("anchor", *TEXT_KEY, "start", "payload")
+        _with_content(texts, samples.filter(F.col("variants") <= INDEX_VARIANTS), length).select("anchor", *TEXT_KEY, "start", "payload")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(lambda it: _repeated_starts(it, length), f"id {id_type}, text_key long, start long, n long")
     )
     windows = each_window(
-        samples.filter(F.col("variants") > INDEX_VARIANTS),
+        _with_content(texts, samples.filter(F.col("variants") > INDEX_VARIANTS), length),
         lambda payloads: np.concatenate([span_hashes(byte_values(p), length) for p in payloads]),
     )
     again = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")

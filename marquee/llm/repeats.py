@@ -45,7 +45,7 @@ def _anchors(text: bytes, unit: Unit) -> Iterator[np.ndarray]:
         yield anchors
 
 
-def _runs(batches: Iterator[pa.RecordBatch], unit: Unit, cells: np.ndarray, payload: Callable) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], unit: Unit, cells: np.ndarray, payload: Callable | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, columns, payloads = [], [[], [], [], []], []
         for row, text in enumerate(batch.column("text")):
@@ -56,33 +56,37 @@ def _runs(batches: Iterator[pa.RecordBatch], unit: Unit, cells: np.ndarray, payl
                     windows = span_hashes(part, unit.window)
                     starts, counts = starts[keep], counts[keep]
                     digests = run_digests(windows, starts, counts, places[keep])
-                    payloads.extend(payload(text, windows, s, first, n) for s, n in zip(starts.tolist(), counts.tolist()))
+                    if payload:
+                        payloads.extend(payload(text, windows, s, first, n) for s, n in zip(starts.tolist(), counts.tolist()))
                     rows.append(np.full(len(keep), row))
                     for column, values in zip(columns, (starts + first, counts, anchors[keep], digests)):
                         column.append(values)
         if rows:
             at = pa.array(np.concatenate(rows))
             start, count, anchor, digest = (np.concatenate(c).view(np.int64) for c in columns)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(at), batch.column("text_key").take(at), pa.array(start), pa.array(count),
-                 pa.array(anchor), pa.array(digest), pa.array(payloads, pa.binary())],
-                ["id", "text_key", "start", "n", "anchor", "digest", "payload"],
-            )
+            found = {
+                "id": batch.column("id").take(at), "text_key": batch.column("text_key").take(at), "start": pa.array(start),
+                "n": pa.array(count), "anchor": pa.array(anchor), "digest": pa.array(digest),
+            }
+            if payload:
+                found["payload"] = pa.array(payloads, pa.binary())
+            yield pa.RecordBatch.from_pydict(found)
 
 
-def repeated_runs(texts: DataFrame, unit: Unit, payload: Callable, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+def repeated_runs(texts: DataFrame, unit: Unit, payload: Callable | None = None, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Every run of windows whose anchor may occur twice: (id, text_key, start, n, anchor, digest, payload).
 
     No repeated window is left out; some runs that occur once are included.
     ``payload(text, windows, start, first, count)`` gives what a run brings
     along: its first window is ``windows[start]``, at unit ``first + start``.
+    Without it there is no such column.
     """
     cells = repeated_cells(texts.select("text"), lambda text: _anchors(text, unit), sketch_bits)
     shared = texts.sparkSession.sparkContext.broadcast(cells)
     id_type = texts.schema["id"].dataType.simpleString()
     runs = texts.mapInArrow(
         lambda it: _runs(it, unit, shared.value, payload),
-        f"id {id_type}, text_key long, start long, n long, anchor long, digest long, payload binary",
+        f"id {id_type}, text_key long, start long, n long, anchor long, digest long" + (", payload binary" if payload else ""),
     )
     return materialize(runs, compression="zstd")
 
@@ -126,6 +130,20 @@ def _cut(units: int, spans: list, window: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) == 0
 
 
+def texts_with(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """(id, text_key, text, found): each text with the list of its ``rows``, joined as ``how`` says.
+
+    ``found`` has the columns of ``rows`` other than id and text_key.  All
+    joins of this kind in one plan deal the texts out alike, so Spark moves
+    them once.
+    """
+    values = [c for c in rows.columns if c not in TEXT_KEY]
+    per_text = rows.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct(*values)).alias("found"))
+    per_text = per_text.select(F.col("id").alias("found_id"), F.col("text_key").alias("found_key"), "found")
+    same = texts["id"].eqNullSafe(per_text["found_id"]) & (texts["text_key"] == per_text["found_key"])
+    return texts.join(per_text, same, how).select(*TEXT_KEY, "text", "found")
+
+
 def without_spans(texts: DataFrame, spans: DataFrame, split: Callable, glue: bytes, window: int) -> DataFrame:
     """Each text without the units that ``spans`` cover.
 
@@ -133,16 +151,12 @@ def without_spans(texts: DataFrame, spans: DataFrame, split: Callable, glue: byt
     n_spans), one row for each row of ``texts``; n_spans counts the maximal
     removed stretches.
     """
-    per_text = spans.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    per_text = per_text.select(F.col("id").alias("span_id"), F.col("text_key").alias("span_key"), "spans")
-    joined = texts.join(
-        per_text, texts["id"].eqNullSafe(per_text["span_id"]) & (texts["text_key"] == per_text["span_key"]), "left"
-    ).select("id", "text", "spans")
+    joined = texts_with(texts, spans, "left").select("id", "text", "found")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed, stretches = [], [], [], []
-            for text, found in zip(batch.column("text"), batch.column("spans")):
+            for text, found in zip(batch.column("text"), batch.column("found")):
                 units = split(text.as_py())
                 keep = _cut(len(units), found.as_py() or [], window)
                 kept.append(glue.join(_kept(units, keep)))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_repeats, fuse_filter
+from marquee.llm import byte_repeats, fuse_filter, repeats
 from marquee.llm.exact_copies import WHITE_SPACE, exact_copies
 from marquee.llm.passages import remove_repeated_passages
 from marquee.llm.run_index import RunLengthIndex
@@ -65,6 +65,21 @@ def test_repeated_bytes(spark, monkeypatch, variants):
     assert collections.Counter((r["id"], bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in out) == expected
 
 
+def test_repeated_bytes_move_texts_once(spark, monkeypatch):
+    written, materialize = [], repeats.materialize
+    for module in (repeats, byte_repeats):
+        monkeypatch.setattr(module, "materialize", lambda df, **options: written.append(df.schema) or materialize(df, **options))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = byte_repeats.remove_repeated_bytes(_frame(spark, _texts()), length=40, sketch_bits=16)
+        assert out.agg(F.sum("n_removed")).first()[0] > 0
+        out.collect()
+        assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert written and not any(field.dataType.typeName() == "binary" for schema in written for field in schema)
+
+
 def test_run_index_matches_brute_force():
     rng = random.Random(8)
     for _ in range(60):
