@@ -13,6 +13,9 @@ bytes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +85,30 @@ def _list_state(v: Column) -> Column:
     return F.when(t == "absent", F.lit("absent")).when(t == "array", F.lit("list")).otherwise(F.lit("null"))
 
 
+# The members of a list as one typed value.  Only text converts to binary.
+_CAST_TYPED = "array<struct<cast_id:int,name:binary,character:binary,order:int>>"
+_CAST_NUMBERS_AS_TEXT = "array<struct<cast_id:binary,order:binary>>"
+_CREW_TYPED = "array<struct<department:binary,job:binary,name:binary>>"
+
+
+def _complete(typed: str, fields: tuple[str, ...]) -> Column:
+    """Whether every member of a typed list has a value in each of ``fields``."""
+    return F.forall(typed, lambda m: reduce(and_, [m[f].isNotNull() for f in fields]))
+
+
+def _typed_cast() -> Column:
+    return F.transform("cast_typed", lambda m: F.struct(
+        m["cast_id"].alias("cast_id"), m["name"].cast("string").alias("name"), m["character"].cast("string").alias("character"),
+        m["order"].alias("order"), *[F.lit(False).alias(f"{f}_absent") for f in ("name", "character", "order")],
+    ))
+
+
+def _typed_crew() -> Column:
+    return F.transform("crew_typed", lambda m: F.struct(
+        *[m[f].cast("string").alias(f) for f in CREW_TEXT], *[F.lit(False).alias(f"{f}_absent") for f in CREW_TEXT],
+    ))
+
+
 def _members(doc: Column, key: str, member) -> Column:
     arr = F.try_variant_get(doc, f"$.{key}", "array<variant>")
     return F.transform(F.coalesce(arr, F.array().cast("array<variant>")), member)
@@ -93,21 +120,31 @@ def parsed_credits(responses: DataFrame) -> DataFrame:
     Columns: poll_id, movie_id, occ, fetched_at, landed_at, status, fetch_ok,
     cast_state, crew_state, cast, crew (member structs, empty unless the key
     holds a list of a good response).
+
+    A list whose members are complete is typed as a whole.  Only the others are
+    read member by member, to tell absent keys from nulls and text from numbers.
     """
     doc = F.when(F.col("status") == 200, parse_object(F.col("body")))
     parsed = spread(responses).select(
         *CREDIT_KEY, "fetched_at", "landed_at", "status", doc.alias("doc")
+    ).select(
+        "*", F.try_variant_get("doc", "$.cast", _CAST_TYPED).alias("cast_typed"),
+        F.try_variant_get("doc", "$.cast", _CAST_NUMBERS_AS_TEXT).alias("cast_numbers"),
+        F.try_variant_get("doc", "$.crew", _CREW_TYPED).alias("crew_typed"),
     )
+    plain_numbers = ~F.exists("cast_numbers", lambda m: m["cast_id"].isNotNull() | m["order"].isNotNull())
     fetch_ok = F.col("doc").isNotNull()
     out = parsed.select(
         *CREDIT_KEY, "fetched_at", "landed_at", "status",
         fetch_ok.alias("fetch_ok"),
         F.when(fetch_ok, _list_state(json_field(F.col("doc"), "cast"))).alias("cast_state"),
         F.when(fetch_ok, _list_state(json_field(F.col("doc"), "crew"))).alias("crew_state"),
-        _members(F.col("doc"), "cast", _cast_member).alias("cast"),
-        _members(F.col("doc"), "crew", _crew_member).alias("crew"),
+        F.when(_complete("cast_typed", (*CAST_TEXT, "order")) & plain_numbers, _typed_cast())
+        .otherwise(_members(F.col("doc"), "cast", _cast_member)).alias("cast"),
+        F.when(_complete("crew_typed", CREW_TEXT), _typed_crew())
+        .otherwise(_members(F.col("doc"), "crew", _crew_member)).alias("crew"),
     )
-    return out.dropDuplicates(CREDIT_KEY)
+    return out.repartition(*CREDIT_KEY).dropDuplicates(CREDIT_KEY)
 
 
 def parse_credits(responses: DataFrame) -> DataFrame:
